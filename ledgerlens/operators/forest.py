@@ -195,22 +195,30 @@ def score_forest(df: DataFrame, forest: dict, z_cols: Sequence[str], out: str =
     return df.mapInArrow(run, schema)
 
 
-def isolation_forest(df: DataFrame, key_col: str, feature_cols: Sequence[str], contamination: float = 0.05,
-                     n_trees: int = 200, seed: int = 42, max_samples: int = 256) -> DataFrame:
-    """Append ``iso_raw``, ``iso_flag`` and ``iso_score`` to every row.
+def forest_raw(df: DataFrame, key_col: str, feature_cols: Sequence[str], n_trees: int = 200,
+               seed: int = 42, max_samples: int = 256) -> DataFrame:
+    """Append the raw isolation score ``iso_raw`` to every row of ``df``.
 
-    Features are median-imputed and standardised first. The flag is a raw
-    score strictly above its interpolated ``1 - contamination`` quantile; the
-    score is the min-max scaled raw score.
+    Features are median-imputed and standardised first; pass a narrow frame
+    so only the needed columns travel to the Python workers.
     """
     feats, z_cols = impute_and_standardize(df, feature_cols, prefix="_iz_")
     n = feats.count()
     if n == 0:
-        return df.withColumns({"iso_raw": F.lit(None).cast("double"), "iso_flag": F.lit(None).cast("boolean"),
-                               "iso_score": F.lit(None).cast("double")})
+        return df.withColumn("iso_raw", F.lit(None).cast("double"))
     m = min(max_samples, n)
     pool_size = min(n, n_trees * m)
     pool = draw_pool(feats, z_cols, [key_col, *feature_cols], pool_size, n, seed)
     forest = fit_forest(df.sparkSession, pool, n_trees, m, seed)
-    scored = score_forest(feats, forest, z_cols).drop(*z_cols).persist()
+    return score_forest(feats, forest, z_cols).drop(*z_cols)
+
+
+def isolation_forest(df: DataFrame, key_col: str, feature_cols: Sequence[str], contamination: float = 0.05,
+                     n_trees: int = 200, seed: int = 42, max_samples: int = 256) -> DataFrame:
+    """Append ``iso_raw``, ``iso_flag`` and ``iso_score`` to every row.
+
+    The flag is a raw score strictly above its interpolated
+    ``1 - contamination`` quantile; the score is the min-max scaled raw score.
+    """
+    scored = forest_raw(df, key_col, feature_cols, n_trees, seed, max_samples).persist()
     return finish_model_scores(scored, "iso_raw", "iso", contamination)

@@ -325,6 +325,18 @@ def lof_from_edges(edges: DataFrame, k: int) -> DataFrame:
     return mean_nbr.join(lrd, ROW_ID).select(ROW_ID, (F.col("mean_nbr_lrd") / F.col("lrd")).alias("lof_raw"))
 
 
+def lof_raw(df: DataFrame, key_col: str, feature_cols: Sequence[str], n_neighbors: int = 20,
+            seed: int = 42) -> DataFrame:
+    """``(_rid, lof_raw)`` for every row of ``df``, which must carry ``_rid``."""
+    feats, z_cols = impute_and_standardize(df, feature_cols, prefix="_lz_")
+    n = df.count()
+    k = min(n_neighbors, n - 1)
+    if k <= 0:
+        return df.select(ROW_ID, F.lit(1.0).alias("lof_raw"))
+    edges = knn_edges(feats, key_col, z_cols, k=n_neighbors, seed=seed).persist()
+    return lof_from_edges(edges, k)
+
+
 def lof(df: DataFrame, key_col: str, feature_cols: Sequence[str], contamination: float = 0.05,
         n_neighbors: int = 20, seed: int = 42) -> DataFrame:
     """Append ``lof_raw``, ``lof_flag`` and ``lof_score`` to every row.
@@ -332,15 +344,7 @@ def lof(df: DataFrame, key_col: str, feature_cols: Sequence[str], contamination:
     Rows are matched back by a row id, so repeated rows keep their own scores.
     """
     base = df if ROW_ID in df.columns else with_row_ids(df)
-    feats, z_cols = impute_and_standardize(base, feature_cols, prefix="_lz_")
-    n = base.count()
-    k = min(n_neighbors, n - 1)
-    if k <= 0:
-        out = base.withColumn("lof_raw", F.lit(1.0))
-    else:
-        edges = knn_edges(feats, key_col, z_cols, k=n_neighbors, seed=seed).persist()
-        raw = lof_from_edges(edges, k)
-        out = base.join(raw, ROW_ID, "left")
-    out = out.persist()
+    raw = lof_raw(base.select(ROW_ID, key_col, *feature_cols), key_col, feature_cols, n_neighbors, seed)
+    out = base.join(raw, ROW_ID, "left").persist()
     scored = finish_model_scores(out, "lof_raw", "lof", contamination)
     return scored if ROW_ID in df.columns else scored.drop(ROW_ID)

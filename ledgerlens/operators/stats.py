@@ -46,6 +46,12 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     return big.join(small, on, how)
 
 
+def beside(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Put the columns of two one-row aggregates side by side (an equi-join on a constant)."""
+    return (a.withColumn("_one", F.lit(1))
+            .join(F.broadcast(b.withColumn("_one", F.lit(1))), "_one", "inner").drop("_one"))
+
+
 def _values(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     out = df.select(*[F.col(b) for b in by], v.alias("_v"))
@@ -68,7 +74,15 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
     if not by:
         vals = vals.withColumn("_g", F.lit(0))
 
-    # Pass 1: group sizes and a sketch bracket around every wanted rank.
+    sizes = vals.groupBy(*keys).agg(F.count("*").alias("n")).persist()
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    if largest <= BRACKET_MAX_ROWS:
+        out = _pick_whole_groups(vals, keys, names, probs)
+        if with_count:
+            out = out.join(sizes, keys, "inner")
+        return out.drop("_g") if not by else out
+
+    # Large groups: a sketch brackets every wanted rank first.
     eps = 3.0 / SKETCH_ACCURACY
     aggs = [F.count("*").alias("n")]
     for i, name in enumerate(names):
@@ -97,12 +111,34 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
     wide = picked.groupBy(*keys).pivot("t", list(range(len(names)))).agg(F.first("value"))
     out = wide.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
     if with_count:
-        out = out.join(groups.select(*keys, "n"), keys, "inner")
+        out = out.join(sizes, keys, "inner")
     if not by:
         out = out.drop("_g")
     return out
 
 
+def _pick_whole_groups(vals: DataFrame, keys: list[str], names: list[str], probs: Mapping[str, float]) -> DataFrame:
+    """Rank every row of each group once and read all wanted ranks from it.
+
+    Used when every group holds at most ``BRACKET_MAX_ROWS`` values, so one
+    sorted window partition per group stays bounded.
+    """
+    w = Window.partitionBy(*keys).orderBy("_v")
+    ranked = (vals.withColumn("_pos", F.row_number().over(w) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
+    aggs, keep = [], F.lit(False)
+    for i, name in enumerate(names):
+        h = (F.col("_n") - 1) * F.lit(float(probs[name]))
+        r0 = F.floor(h)
+        r1 = F.least(r0 + 1, F.col("_n") - 1)
+        keep = keep | (F.col("_pos") == r0) | (F.col("_pos") == r1)
+        v0 = F.max(F.when(F.col("_pos") == r0, F.col("_v")))
+        v1 = F.max(F.when(F.col("_pos") == r1, F.col("_v")))
+        frac = F.first(h - r0)
+        aggs.append((v0 + frac * (v1 - v0)).alias(name))
+    return ranked.where(keep).groupBy(*keys).agg(*aggs)
+
+
 def _bc(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
