@@ -134,12 +134,6 @@ def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_anomalies(spark, data_dir).select("transaction_id", "explanation")
 
 
-def claims_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim with all detector columns, the ensemble score and the proxy label."""
-    s = scored_claims(spark, data_dir)
-    return s.df.select(*SCORE_COLUMNS)
-
-
 # -- evaluation ---------------------------------------------------------------
 
 def method_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
