@@ -19,6 +19,12 @@ from ledgerlens.functions import (
 from ledgerlens.operators.stats import join_small
 
 
+# Order of payments at the same instant: key, then amount (NULL first), then the
+# remaining columns so that only fully identical rows tie.
+PAYMENT_PEER_ORDER = ("transaction_id", "transaction_amount", "merchant_risk_score", "merchant_category",
+                      "card_country", "merchant_country")
+
+
 def entity_frequency(df: DataFrame, entity: str, out: str) -> DataFrame:
     """Number of rows sharing ``entity`` (repeats counted), on every row."""
     counts = df.groupBy(entity).agg(F.count(F.lit(1)).alias(out))
@@ -91,8 +97,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
     """Hour, trailing one-hour account velocity, elapsed days, amount over account mean."""
     df = payments.withColumn("transaction_hour", F.hour("txn_datetime"))
     df = trailing_count(df, "account_id", "txn_datetime",
-                        [F.col("transaction_id").asc_nulls_first(),
-                         F.col("transaction_amount").asc_nulls_first()],
+                        [F.col(c).asc_nulls_first() for c in PAYMENT_PEER_ORDER],
                         "txn_count_last_1h")
     df = days_since_start(df, "txn_datetime", "days_since_start")
     return ratio_to_entity_mean(df, "transaction_amount", "account_id", "amount_to_account_avg_ratio")

@@ -241,11 +241,13 @@ def prefix_sums(df: DataFrame, order: Sequence[str | Column], sums: Mapping[str,
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (base.repartitionByRange(num_partitions, *[F.col(p) for p in part], *order_cols)
-              .sortWithinPartitions(*[F.col(p) for p in part], *order_cols))
-    # A reliable checkpoint fixes the partition ids used below.
+              .sortWithinPartitions(*[F.col(p) for p in part], *order_cols)
+              .withColumn("_pid", F.spark_partition_id()))
+    # A reliable checkpoint stores each row's range partition id with the row,
+    # so the offsets below stay right wherever the frame is later used.
     ranged = ranged.checkpoint(eager=True)
     tot_cols = [F.sum(f"_ps_{i}").alias(f"_t_{i}") for i in range(len(names))]
-    totals = ranged.groupBy(F.spark_partition_id().alias("_pid"), *part).agg(*tot_cols)
+    totals = ranged.groupBy("_pid", *part).agg(*tot_cols)
     n_tot = totals.count()
     if n_tot > 5_000_000:
         raise ValueError("too many (partition, group) totals for prefix_sums; use fewer groups")
@@ -261,22 +263,20 @@ def prefix_sums(df: DataFrame, order: Sequence[str | Column], sums: Mapping[str,
     internal = [f"_ps_{i}" for i in range(k)]
 
     def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
         offs = bc.value
         running: dict = {}
         for pdf in batches:
             if pdf.empty:
                 yield pdf.assign(**{n: pd.Series(dtype="float64") for n in names})
                 continue
+            pids = pdf["_pid"].tolist()
             if part:
-                gkeys = list(zip(*[pdf[p].tolist() for p in part]))
+                gkeys = [(p,) + g for p, g in zip(pids, zip(*[pdf[c].tolist() for c in part]))]
             else:
-                gkeys = [()] * len(pdf)
+                gkeys = [(p,) for p in pids]
             vals = pdf[internal].to_numpy(dtype="float64", na_value=0.0)
             out = vals.copy()
-            # Groups are contiguous runs because rows are sorted by them.
+            # Within a range partition, groups are contiguous runs of sorted rows.
             start = 0
             n = len(pdf)
             while start < n:
@@ -286,14 +286,9 @@ def prefix_sums(df: DataFrame, order: Sequence[str | Column], sums: Mapping[str,
                     end += 1
                 base_off = running.get(g)
                 if base_off is None:
-                    o = offs.get((pid,) + tuple(g), [0.0] * k)
-                    base_off = list(o)
-                seg = vals[start:end].cumsum(axis=0)
-                seg_incl = seg + base_off
-                if inclusive:
-                    out[start:end] = seg_incl
-                else:
-                    out[start:end] = seg_incl - vals[start:end]
+                    base_off = list(offs.get(g, [0.0] * k))
+                seg_incl = vals[start:end].cumsum(axis=0) + base_off
+                out[start:end] = seg_incl if inclusive else seg_incl - vals[start:end]
                 running[g] = list(seg_incl[-1])
                 start = end
             res = pdf.copy()
@@ -302,7 +297,7 @@ def prefix_sums(df: DataFrame, order: Sequence[str | Column], sums: Mapping[str,
             yield res
 
     result = ranged.mapInPandas(run, schema)
-    return result.drop(*internal)
+    return result.drop(*internal, "_pid")
 
 
 def row_numbers(df: DataFrame, order: Sequence[str | Column], name: str = "row_number",

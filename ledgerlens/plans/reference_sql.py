@@ -304,7 +304,9 @@ c AS (
   SELECT p.*,
          count(*) OVER (PARTITION BY account_id ORDER BY us RANGE BETWEEN 3599999999 PRECEDING AND 1 PRECEDING)
            AS before_count,
-         row_number() OVER (PARTITION BY account_id, us ORDER BY transaction_id, transaction_amount NULLS FIRST)
+         row_number() OVER (PARTITION BY account_id, us ORDER BY transaction_id NULLS FIRST, transaction_amount NULLS FIRST,
+                                                     merchant_risk_score NULLS FIRST, merchant_category NULLS FIRST,
+                                                     card_country NULLS FIRST, merchant_country NULLS FIRST)
            AS peer
   FROM p),
 account_means AS (SELECT account_id, avg(transaction_amount) AS mu FROM card_payments GROUP BY 1),
