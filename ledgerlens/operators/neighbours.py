@@ -11,13 +11,17 @@ The search is exact and never forms all pairs:
    group grows without bound. Candidates found there join the first ones.
 4. The best k by (distance, neighbour key, row id) are kept per point.
 
-Squared differences are summed directly (no dot-product shortcut), so equal
+Candidates are found with a fast dot-product pass, but every reported
+distance is recomputed as a direct sum of squared differences and a row is
+redone in full whenever the fast pass could have changed its answer, so equal
 distances stay equal and ties break on the neighbour key as documented.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,12 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.detectors import finish_model_scores
-from ledgerlens.operators.stats import impute_and_standardize
+from ledgerlens.operators.stats import impute_and_standardize, row_numbers
 from ledgerlens.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 ROW_ID = "_rid"
 SAMPLE_POINTS = 50_000
 CELL_SIZE = 2_048
+GROUP_LIFT = 2
 MAX_QUERIES_PER_GROUP = 8_192
 BLOCK_ROWS = 512
 
@@ -75,6 +82,35 @@ def build_splits(sample: np.ndarray, depth: int):
     return tree, counter[0]
 
 
+def leaf_groups(tree, lift: int) -> dict[int, int]:
+    """Map each leaf cell to the subtree ``lift`` levels above the deepest leaves."""
+    out: dict[int, int] = {}
+    counter = [0]
+
+    def height(node) -> int:
+        return 0 if node[0] == "leaf" else 1 + max(height(node[3]), height(node[4]))
+
+    def leaves(node):
+        if node[0] == "leaf":
+            yield node[1]
+        else:
+            yield from leaves(node[3])
+            yield from leaves(node[4])
+
+    def walk(node):
+        if node[0] == "leaf" or height(node) <= lift:
+            g = counter[0]
+            counter[0] += 1
+            for leaf in leaves(node):
+                out[leaf] = g
+            return
+        walk(node[3])
+        walk(node[4])
+
+    walk(tree)
+    return out
+
+
 def cell_expression(tree, cols: Sequence[str]):
     if tree[0] == "leaf":
         return F.lit(tree[1])
@@ -85,74 +121,102 @@ def cell_expression(tree, cols: Sequence[str]):
 
 # -- NumPy kernels -----------------------------------------------------------
 
-def squared_distances(A: np.ndarray, B: np.ndarray) -> np.ndarray:
-    out = np.zeros((A.shape[0], B.shape[0]), dtype="float64")
-    for j in range(A.shape[1]):
-        diff = A[:, j:j + 1] - B[None, :, j]
-        out += diff * diff
-    return out
+TIE_MARGIN = 8
+
+
+def _exact_d2(Q: np.ndarray, C: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Exact squared distances of each query row to its own candidate columns."""
+    diff = Q[:, None, :] - C[cols]
+    return (diff * diff).sum(axis=2)
 
 
-def best_k(d2: np.ndarray, order_rank: np.ndarray, k: int):
-    """Per row, the k smallest by (d2, order_rank); infinite entries are unusable.
+def knn_block(Q: np.ndarray, C: np.ndarray, order_rank: np.ndarray, k: int,
+              self_cols: np.ndarray | None = None, radius2: np.ndarray | None = None):
+    """The k nearest columns of ``C`` for each row of ``Q`` by exact (d2, rank).
 
-    Returns (column indices, squared distances) arrays of shape (rows, k),
-    with -1 / inf padding where fewer than k usable columns exist.
+    Candidates come from a fast dot-product pass; their distances are then
+    recomputed exactly as sums of squared differences and sorted with the
+    rank tie-break. A row is redone exactly over all columns whenever the
+    fast pass could have left out a closer or tied point, so the result is
+    exact. ``self_cols`` excludes each row's own column; ``radius2`` keeps
+    only points within that squared distance.
+
+    Returns (column indices, exact squared distances), shape (rows, k),
+    padded with -1 / inf.
     """
-    rows, cols = d2.shape
+    rows, cols = Q.shape[0], C.shape[0]
     idx_out = np.full((rows, k), -1, dtype="int64")
     d_out = np.full((rows, k), np.inf)
-    if cols == 0 or k == 0:
+    if rows == 0 or cols == 0 or k == 0:
         return idx_out, d_out
+    qn = (Q * Q).sum(axis=1)
+    cn = (C * C).sum(axis=1)
+    approx = qn[:, None] + cn[None, :] - 2.0 * (Q @ C.T)
+    np.maximum(approx, 0.0, out=approx)
+    eps = 1e-9 * (qn[:, None] + cn.max() + 1.0)
+    if self_cols is not None:
+        approx[np.arange(rows), self_cols] = np.inf
+    if radius2 is not None:
+        approx[approx > radius2[:, None] + eps] = np.inf
     kk = min(k, cols)
-    part = np.argpartition(d2, kk - 1, axis=1)[:, :kk]
-    pd2 = np.take_along_axis(d2, part, axis=1)
-    kth = pd2.max(axis=1)
-    ties = (d2 <= kth[:, None]).sum(axis=1) > kk
-    for r in range(rows):
-        if ties[r] and np.isfinite(kth[r]):
-            cand = np.flatnonzero(d2[r] <= kth[r])
-        else:
-            cand = part[r]
-        cd = d2[r, cand]
-        order = np.lexsort((order_rank[cand], cd))[:kk]
-        chosen = cand[order]
-        finite = np.isfinite(d2[r, chosen])
-        chosen = chosen[finite]
-        idx_out[r, :len(chosen)] = chosen
-        d_out[r, :len(chosen)] = d2[r, chosen]
+    wide = min(cols, kk + TIE_MARGIN)
+    if wide < cols:
+        part = np.argpartition(approx, wide - 1, axis=1)[:, :wide]
+    else:
+        part = np.broadcast_to(np.arange(cols), (rows, cols)).copy()
+    pa_ = np.take_along_axis(approx, part, axis=1)
+    exact = _exact_d2(Q, C, part)
+    exact[~np.isfinite(pa_)] = np.inf
+    if radius2 is not None:
+        exact[exact > radius2[:, None]] = np.inf
+    order = np.lexsort((order_rank[part], exact), axis=-1)
+    chosen = np.take_along_axis(part, order, axis=1)[:, :kk]
+    chosen_d = np.take_along_axis(exact, order, axis=1)[:, :kk]
+    if wide < cols:
+        # Anything left out has an approximate distance of at least the
+        # largest kept one; redo rows where that could still tie or win.
+        kept_max = np.where(np.isfinite(pa_), pa_, -np.inf).max(axis=1)
+        kth = chosen_d[:, -1]
+        limit = kept_max - eps[:, 0]
+        finite_left = np.isfinite(approx).sum(axis=1) > wide
+        risky = np.flatnonzero(finite_left & ~(kth < limit))
+        for r in risky:
+            every = np.arange(cols)
+            d = ((Q[r][None, :] - C) ** 2).sum(axis=1)
+            d[~np.isfinite(approx[r])] = np.inf
+            if radius2 is not None:
+                d[d > radius2[r]] = np.inf
+            o = np.lexsort((order_rank, d))[:kk]
+            chosen[r] = every[o]
+            chosen_d[r] = d[o]
+    finite = np.isfinite(chosen_d)
+    idx_out[:, :kk] = np.where(finite, chosen, -1)
+    d_out[:, :kk] = np.where(finite, chosen_d, np.inf)
     return idx_out, d_out
 
 
-def _key_rank(keys: np.ndarray, rids: np.ndarray) -> np.ndarray:
-    order = np.lexsort((rids, keys))
-    rank = np.empty(len(keys), dtype="int64")
-    rank[order] = np.arange(len(keys))
-    return rank
-
-
-EDGE_SCHEMA = T.StructType([
-    T.StructField(ROW_ID, T.LongType()), T.StructField("nbr_rid", T.LongType()),
-    T.StructField("nbr_key", T.StringType()), T.StructField("d2", T.DoubleType()),
-])
+def _col(table: pa.Table, name: str, dtype: str) -> np.ndarray:
+    return table.column(name).to_numpy().astype(dtype, copy=False)
 
 
 def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 20,
               seed: int = 42, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Exact k nearest other rows of every row: ``(_rid, rank, nbr_rid, nbr_key, distance)``.
+    """Exact k nearest other rows of every row: ``(_rid, rank, nbr_rid, distance)``.
 
     ``points`` must hold a unique ``_rid``, the key and non-null feature
     columns. k is ``min(k, n - 1)``; ties at the k-th distance go to the
-    smaller neighbour key.
+    smaller neighbour key (then the smaller row id). Keys are replaced by
+    their global rank first, so every comparison afterwards is numeric.
     """
     spark = points.sparkSession
     zc = list(z_cols)
     d = len(zc)
-    pts = points.select(ROW_ID, F.col(key_col).cast("string").alias("_key"), *zc)
-    n = pts.count()
+    base = points.select(ROW_ID, F.col(key_col).cast("string").alias("_key"), *zc)
+    n = base.count()
     k = min(k, n - 1)
     if k <= 0:
-        return spark.createDataFrame([], "_rid long, rank int, nbr_rid long, nbr_key string, distance double")
+        return spark.createDataFrame([], "_rid long, rank int, nbr_rid long, distance double")
+    pts = row_numbers(base, [F.col("_key").asc_nulls_first(), ROW_ID], "_krank").drop("_key")
 
     # 1. Cells from a bounded hash sample.
     frac = min(1.0, SAMPLE_POINTS / n)
@@ -161,7 +225,13 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
     cells_wanted = max(1, int(math.ceil(n / cell_size)))
     depth = int(math.ceil(math.log2(cells_wanted))) if cells_wanted > 1 else 0
     tree, n_cells = build_splits(sample if len(sample) else np.zeros((1, d)), depth)
-    pts = pts.withColumn("_cell", cell_expression(tree, zc).cast("int")).persist()
+    # The first pass runs over groups of up to 2 ** GROUP_LIFT neighbouring
+    # cells, which tightens every point's k-th distance bound.
+    groups = leaf_groups(tree, GROUP_LIFT)
+    group_of = F.create_map(*[x for c, g in sorted(groups.items()) for x in (F.lit(c), F.lit(g))])
+    pts = (pts.withColumn("_cell", cell_expression(tree, zc).cast("int"))
+           .withColumn("_group", F.element_at(group_of, F.col("_cell")).cast("int")).persist())
+    n_groups = len(set(groups.values()))
 
     boxes_pdf = pts.groupBy("_cell").agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(zc)],
                                          *[F.max(c).alias(f"hi{i}") for i, c in enumerate(zc)]).toPandas()
@@ -170,90 +240,98 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
     lo = boxes_pdf[[f"lo{i}" for i in range(d)]].to_numpy(dtype="float64")
     hi = boxes_pdf[[f"hi{i}" for i in range(d)]].to_numpy(dtype="float64")
 
-    # 2. Candidates within each cell.
+    # 2. Candidates within each group of cells.
     local_schema = T.StructType([
-        T.StructField(ROW_ID, T.LongType()), T.StructField("_key", T.StringType()),
-        T.StructField("_cell", T.IntegerType()), *[T.StructField(c, T.DoubleType()) for c in zc],
-        T.StructField("radius2", T.DoubleType()),
-        T.StructField("cand_rid", T.ArrayType(T.LongType())), T.StructField("cand_key", T.ArrayType(T.StringType())),
+        T.StructField(ROW_ID, T.LongType()), T.StructField("_group", T.IntegerType()),
+        *[T.StructField(c, T.DoubleType()) for c in zc], T.StructField("radius2", T.DoubleType()),
+        T.StructField("cand_rid", T.ArrayType(T.LongType())), T.StructField("cand_krank", T.ArrayType(T.LongType())),
         T.StructField("cand_d2", T.ArrayType(T.DoubleType())),
     ])
 
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = pdf[zc].to_numpy(dtype="float64")
-        rids = pdf[ROW_ID].to_numpy(dtype="int64")
-        keys = pdf["_key"].to_numpy(dtype=object)
-        rank = _key_rank(keys.astype(str), rids)
-        m = len(pdf)
-        cand_rid, cand_key, cand_d2, radius = [], [], [], np.full(m, np.inf)
-        for s in range(0, m, BLOCK_ROWS):
-            e = min(m, s + BLOCK_ROWS)
-            d2 = squared_distances(X[s:e], X)
-            d2[np.arange(e - s), np.arange(s, e)] = np.inf
-            idx, dd = best_k(d2, rank, k)
-            for r in range(e - s):
-                ok = idx[r] >= 0
-                ii = idx[r][ok]
-                cand_rid.append(rids[ii].tolist())
-                cand_key.append(keys[ii].tolist())
-                cand_d2.append(dd[r][ok].tolist())
-                if ok.sum() == k:
-                    radius[s + r] = dd[r][k - 1]
-        out = pdf[[ROW_ID, "_key", "_cell", *zc]].copy()
-        out["radius2"] = radius
-        out["cand_rid"] = cand_rid
-        out["cand_key"] = cand_key
-        out["cand_d2"] = cand_d2
-        return out
-
-    first = pts.groupBy("_cell").applyInPandas(local, local_schema).persist()
-    edges1 = first.select(ROW_ID, F.explode(F.arrays_zip("cand_rid", "cand_key", "cand_d2")).alias("c")).select(
-        ROW_ID, F.col("c.cand_rid").alias("nbr_rid"), F.col("c.cand_key").alias("nbr_key"),
+    def local(table: pa.Table) -> pa.Table:
+        X = np.column_stack([_col(table, c, "float64") for c in zc])
+        rids = _col(table, ROW_ID, "int64")
+        rank = _col(table, "_krank", "int64")
+        m = len(rids)
+        idx_all = np.full((m, k), -1, dtype="int64")
+        d_all = np.full((m, k), np.inf)
+        for s0 in range(0, m, BLOCK_ROWS):
+            e = min(m, s0 + BLOCK_ROWS)
+            idx_all[s0:e], d_all[s0:e] = knn_block(X[s0:e], X, rank, k, self_cols=np.arange(s0, e))
+        ok = idx_all >= 0
+        counts = ok.sum(axis=1)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype("int32"))
+        flat = idx_all[ok]
+        radius = np.where(counts == k, d_all[:, k - 1], np.inf)
+        cols = [table.column(ROW_ID), table.column("_group"), *[table.column(c) for c in zc],
+                pa.array(radius, type=pa.float64()),
+                pa.ListArray.from_arrays(offsets, pa.array(rids[flat], type=pa.int64())),
+                pa.ListArray.from_arrays(offsets, pa.array(rank[flat], type=pa.int64())),
+                pa.ListArray.from_arrays(offsets, pa.array(d_all[ok], type=pa.float64()))]
+        return pa.Table.from_arrays(cols, names=[f.name for f in local_schema.fields])
+
+    first = pts.groupBy("_group").applyInArrow(local, local_schema).persist()
+    if log.isEnabledFor(logging.DEBUG):
+        t0 = time.time()
+        log.debug("knn: %d points, %d cells, first pass %d rows in %.1fs", n, n_cells, first.count(), time.time() - t0)
+    edges1 = first.select(ROW_ID, F.explode(F.arrays_zip("cand_rid", "cand_krank", "cand_d2")).alias("c")).select(
+        ROW_ID, F.col("c.cand_rid").alias("nbr_rid"), F.col("c.cand_krank").alias("nbr_krank"),
         F.col("c.cand_d2").alias("d2"))
 
-    if n_cells > 1:
-        edges2 = _visit_other_cells(spark, first, pts, zc, box_cells, lo, hi, k)
+    if n_groups > 1:
+        box_groups = np.array([groups[int(c)] for c in box_cells], dtype="int64")
+        edges2 = _visit_other_cells(spark, first, pts, zc, box_cells, box_groups, lo, hi, k)
         edges = edges1.unionByName(edges2)
     else:
         edges = edges1
 
-    w = Window.partitionBy(ROW_ID).orderBy("d2", "nbr_key", "nbr_rid")
+    w = Window.partitionBy(ROW_ID).orderBy("d2", "nbr_krank", "nbr_rid")
     best = edges.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return best.select(ROW_ID, F.col("rank").cast("int"), "nbr_rid", "nbr_key",
-                       F.sqrt("d2").alias("distance"))
+    return best.select(ROW_ID, F.col("rank").cast("int"), "nbr_rid", F.sqrt("d2").alias("distance"))
+
+
+EDGE_SCHEMA = T.StructType([
+    T.StructField(ROW_ID, T.LongType()), T.StructField("nbr_rid", T.LongType()),
+    T.StructField("nbr_krank", T.LongType()), T.StructField("d2", T.DoubleType()),
+])
 
 
 def _visit_other_cells(spark, first: DataFrame, pts: DataFrame, zc: list[str], box_cells: np.ndarray,
-                       lo: np.ndarray, hi: np.ndarray, k: int) -> DataFrame:
-    """Second pass: search the other cells that may hold closer neighbours."""
-    boxes = spark.sparkContext.broadcast((box_cells, lo, hi))
+                       box_groups: np.ndarray, lo: np.ndarray, hi: np.ndarray, k: int) -> DataFrame:
+    """Second pass: search the cells of other groups that may hold closer neighbours."""
+    boxes = spark.sparkContext.broadcast((box_cells, box_groups, lo, hi))
     visit_schema = T.StructType([
         T.StructField(ROW_ID, T.LongType()), T.StructField("radius2", T.DoubleType()),
         *[T.StructField(c, T.DoubleType()) for c in zc],
         T.StructField("_target", T.ArrayType(T.IntegerType())),
     ])
+    arrow_schema = pa.schema([(ROW_ID, pa.int64()), ("radius2", pa.float64()),
+                              *[(c, pa.float64()) for c in zc], ("_target", pa.list_(pa.int32()))])
 
     def targets(batches):
-        cells, blo, bhi = boxes.value
+        cells, cell_groups, blo, bhi = boxes.value
         for b in batches:
             if b.num_rows == 0:
                 continue
             X = np.column_stack([b.column(c).to_numpy(zero_copy_only=False) for c in zc]).astype("float64")
-            own = b.column("_cell").to_numpy(zero_copy_only=False)
+            own = b.column("_group").to_numpy(zero_copy_only=False)
             r2 = b.column("radius2").to_numpy(zero_copy_only=False)
             gap = np.maximum(0.0, np.maximum(blo[None, :, :] - X[:, None, :], X[:, None, :] - bhi[None, :, :]))
             md2 = (gap * gap).sum(axis=2)
-            reach = (md2 <= r2[:, None]) & (cells[None, :] != own[:, None])
-            lists = [cells[np.flatnonzero(row)].astype("int32").tolist() for row in reach]
+            reach = (md2 <= r2[:, None]) & (cell_groups[None, :] != own[:, None])
+            counts = reach.sum(axis=1)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype("int32"))
+            rr, cc = np.nonzero(reach)
+            lists = pa.ListArray.from_arrays(offsets, pa.array(cells[cc].astype("int32"), type=pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [b.column(ROW_ID), b.column("radius2"), *[b.column(c) for c in zc],
-                 pa.array(lists, type=pa.list_(pa.int32()))],
-                schema=pa.schema([(ROW_ID, pa.int64()), ("radius2", pa.float64()),
-                                  *[(c, pa.float64()) for c in zc], ("_target", pa.list_(pa.int32()))]))
+                [b.column(ROW_ID), b.column("radius2"), *[b.column(c) for c in zc], lists], schema=arrow_schema)
 
-    visits = (first.select(ROW_ID, "radius2", "_cell", *zc).mapInArrow(targets, visit_schema)
+    visits = (first.select(ROW_ID, "radius2", "_group", *zc).mapInArrow(targets, visit_schema)
               .select(ROW_ID, "radius2", *zc, F.explode("_target").alias("_cell")))
     visits = visits.persist()
+    if log.isEnabledFor(logging.DEBUG):
+        t0 = time.time()
+        log.debug("knn: %d cell visits in %.1fs", visits.count(), time.time() - t0)
     load = visits.groupBy("_cell").agg(F.count(F.lit(1)).alias("q"))
     chunks = load.select("_cell", F.greatest(F.lit(1), F.ceil(F.col("q") / MAX_QUERIES_PER_GROUP)).cast("int")
                          .alias("_chunks"))
@@ -264,36 +342,35 @@ def _visit_other_cells(spark, first: DataFrame, pts: DataFrame, zc: list[str], b
     targets_pts = (pts.join(chunks, "_cell", "inner")
                    .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
                    .drop("_chunks"))
-
-    def search(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or cdf.empty:
-            return pd.DataFrame({ROW_ID: pd.Series(dtype="int64"), "nbr_rid": pd.Series(dtype="int64"),
-                                 "nbr_key": pd.Series(dtype=object), "d2": pd.Series(dtype="float64")})
-        Q = qdf[zc].to_numpy(dtype="float64")
-        C = cdf[zc].to_numpy(dtype="float64")
-        rids = cdf[ROW_ID].to_numpy(dtype="int64")
-        keys = cdf["_key"].to_numpy(dtype=object)
-        rank = _key_rank(keys.astype(str), rids)
-        r2 = qdf["radius2"].to_numpy(dtype="float64")
-        qrid = qdf[ROW_ID].to_numpy(dtype="int64")
+    names = [f.name for f in EDGE_SCHEMA.fields]
+
+    def search(qt: pa.Table, ct: pa.Table) -> pa.Table:
+        if qt.num_rows == 0 or ct.num_rows == 0:
+            return pa.Table.from_arrays([pa.array([], type=pa.int64()), pa.array([], type=pa.int64()),
+                                         pa.array([], type=pa.int64()), pa.array([], type=pa.float64())],
+                                        names=names)
+        Q = np.column_stack([_col(qt, c, "float64") for c in zc])
+        C = np.column_stack([_col(ct, c, "float64") for c in zc])
+        rids = _col(ct, ROW_ID, "int64")
+        rank = _col(ct, "_krank", "int64")
+        r2 = _col(qt, "radius2", "float64")
+        qrid = _col(qt, ROW_ID, "int64")
         out_q, out_r, out_k, out_d = [], [], [], []
-        for s in range(0, len(Q), BLOCK_ROWS):
-            e = min(len(Q), s + BLOCK_ROWS)
-            d2 = squared_distances(Q[s:e], C)
-            d2[d2 > r2[s:e, None]] = np.inf
-            idx, dd = best_k(d2, rank, k)
-            ok = idx >= 0
-            rr, cc = np.nonzero(ok)
-            out_q.append(qrid[s + rr])
+        for s0 in range(0, len(Q), BLOCK_ROWS):
+            e = min(len(Q), s0 + BLOCK_ROWS)
+            idx, dd = knn_block(Q[s0:e], C, rank, k, radius2=r2[s0:e])
+            rr, cc = np.nonzero(idx >= 0)
+            out_q.append(qrid[s0 + rr])
             out_r.append(rids[idx[rr, cc]])
-            out_k.append(keys[idx[rr, cc]])
+            out_k.append(rank[idx[rr, cc]])
             out_d.append(dd[rr, cc])
-        return pd.DataFrame({ROW_ID: np.concatenate(out_q), "nbr_rid": np.concatenate(out_r),
-                             "nbr_key": np.concatenate(out_k), "d2": np.concatenate(out_d)})
+        return pa.Table.from_arrays([pa.array(np.concatenate(out_q)), pa.array(np.concatenate(out_r)),
+                                     pa.array(np.concatenate(out_k)), pa.array(np.concatenate(out_d))],
+                                    names=names)
 
     return (queries.groupBy("_cell", "_chunk")
             .cogroup(targets_pts.groupBy("_cell", "_chunk"))
-            .applyInPandas(search, EDGE_SCHEMA))
+            .applyInArrow(search, EDGE_SCHEMA))
 
 
 def knn(df: DataFrame, key_col: str, feature_cols: Sequence[str], k: int = 20, seed: int = 42) -> DataFrame:
@@ -303,11 +380,13 @@ def knn(df: DataFrame, key_col: str, feature_cols: Sequence[str], k: int = 20, s
     ``key_col``.
     """
     base = df if ROW_ID in df.columns else with_row_ids(df)
-    feats, z_cols = impute_and_standardize(base, feature_cols, prefix="_kz_")
+    feats, z_cols = impute_and_standardize(base.select(ROW_ID, key_col, *feature_cols), feature_cols,
+                                           prefix="_kz_")
     edges = knn_edges(feats, key_col, z_cols, k=k, seed=seed)
     keys = base.select(ROW_ID, key_col)
-    return (edges.join(keys, ROW_ID, "inner")
-            .select(F.col(key_col), F.col("nbr_key").alias("neighbour_id"), "rank", "distance"))
+    nbr = base.select(F.col(ROW_ID).alias("nbr_rid"), F.col(key_col).alias("neighbour_id"))
+    return (edges.join(keys, ROW_ID, "inner").join(nbr, "nbr_rid", "inner")
+            .select(F.col(key_col), "neighbour_id", "rank", "distance"))
 
 
 def lof_from_edges(edges: DataFrame, k: int) -> DataFrame:

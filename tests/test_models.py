@@ -38,7 +38,7 @@ def test_knn_matches_brute_force(spark, monkeypatch, cell_size):
         grp = grp.sort_values("rank")
         want = exp[rid]
         assert [round(d, 9) for d in grp["distance"]] == [round(d, 9) for _, d in want]
-        assert list(grp["nbr_key"]) == [kk for kk, _ in want]
+        assert [keys[j] for j in grp["nbr_rid"]] == [kk for kk, _ in want]
     assert len(edges) == 400 * 5
 
 
