@@ -27,7 +27,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,20 +274,23 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
     if log.isEnabledFor(logging.DEBUG):
         t0 = time.time()
         log.debug("knn: %d points, %d cells, first pass %d rows in %.1fs", n, n_cells, first.count(), time.time() - t0)
-    edges1 = first.select(ROW_ID, F.explode(F.arrays_zip("cand_rid", "cand_krank", "cand_d2")).alias("c")).select(
-        ROW_ID, F.col("c.cand_rid").alias("nbr_rid"), F.col("c.cand_krank").alias("nbr_krank"),
-        F.col("c.cand_d2").alias("d2"))
-
+    # Candidates as (d2, key rank, row id) structs, so sorting them sorts by
+    # distance, then neighbour key, then row id.
+    own = F.arrays_zip(F.col("cand_d2").alias("d2"), F.col("cand_krank").alias("krank"),
+                       F.col("cand_rid").alias("nbr_rid"))
+    merged = first.select(ROW_ID, own.alias("cands"))
     if n_groups > 1:
         box_groups = np.array([groups[int(c)] for c in box_cells], dtype="int64")
         edges2 = _visit_other_cells(spark, first, pts, zc, box_cells, box_groups, lo, hi, k)
-        edges = edges1.unionByName(edges2)
-    else:
-        edges = edges1
-
-    w = Window.partitionBy(ROW_ID).orderBy("d2", "nbr_krank", "nbr_rid")
-    best = edges.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return best.select(ROW_ID, F.col("rank").cast("int"), "nbr_rid", F.sqrt("d2").alias("distance"))
+        extra = edges2.groupBy(ROW_ID).agg(F.collect_list(F.struct(
+            F.col("d2").alias("d2"), F.col("nbr_krank").alias("krank"), F.col("nbr_rid").alias("nbr_rid")))
+            .alias("more"))
+        merged = (merged.join(extra, ROW_ID, "left")
+                  .select(ROW_ID, F.concat("cands", F.coalesce("more", F.array().cast(extra.schema["more"].dataType)))
+                          .alias("cands")))
+    best = merged.select(ROW_ID, F.posexplode(F.slice(F.array_sort("cands"), 1, k)).alias("pos", "c"))
+    return best.select(ROW_ID, (F.col("pos") + 1).cast("int").alias("rank"), F.col("c.nbr_rid").alias("nbr_rid"),
+                       F.sqrt("c.d2").alias("distance"))
 
 
 EDGE_SCHEMA = T.StructType([

@@ -30,6 +30,9 @@ BROADCAST_MAX_ROWS = 200_000
 SKETCH_ACCURACY = 10_000
 # A bracket above this many rows is narrowed by another pass before ranking.
 BRACKET_MAX_ROWS = 2_000_000
+# Groups up to this size are ranked whole in one pass; larger ones are
+# bracketed first so the ranking work spreads over many tasks.
+WHOLE_GROUP_MAX_ROWS = 100_000
 MAX_NARROWING_PASSES = 6
 
 
@@ -76,7 +79,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
 
     sizes = vals.groupBy(*keys).agg(F.count("*").alias("n")).persist()
     largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= BRACKET_MAX_ROWS:
+    if largest <= min(WHOLE_GROUP_MAX_ROWS, BRACKET_MAX_ROWS):
         out = _pick_whole_groups(vals, keys, names, probs)
         if with_count:
             out = out.join(sizes, keys, "inner")
@@ -120,8 +123,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
 def _pick_whole_groups(vals: DataFrame, keys: list[str], names: list[str], probs: Mapping[str, float]) -> DataFrame:
     """Rank every row of each group once and read all wanted ranks from it.
 
-    Used when every group holds at most ``BRACKET_MAX_ROWS`` values, so one
-    sorted window partition per group stays bounded.
+    Used when every group holds at most ``WHOLE_GROUP_MAX_ROWS`` values, so
+    one sorted window partition per group stays small.
     """
     w = Window.partitionBy(*keys).orderBy("_v")
     ranked = (vals.withColumn("_pos", F.row_number().over(w) - 1)

@@ -63,3 +63,22 @@ def test_row_numbers_global(spark):
     df = spark.createDataFrame([(i % 7, i) for i in range(1000)], "a int, b int")
     out = stats.row_numbers(df, ["a", "b"], "rn").toPandas().sort_values(["a", "b"])
     assert out["rn"].tolist() == list(range(1, 1001))
+
+
+def test_exact_quantiles_bracket_path(spark, monkeypatch):
+    monkeypatch.setattr(stats, "WHOLE_GROUP_MAX_ROWS", 10)
+    rng = np.random.default_rng(9)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b"], 3000), "v": rng.integers(0, 40, 3000).astype(float)})
+    got = stats.exact_quantiles(spark.createDataFrame(pdf), "v", {"q1": 0.25, "med": 0.5, "p95": 0.95},
+                                by=["g"]).toPandas().set_index("g")
+    for g, sub in pdf.groupby("g"):
+        for name, q in {"q1": 0.25, "med": 0.5, "p95": 0.95}.items():
+            assert abs(got.loc[g, name] - sub["v"].quantile(q)) < 1e-12
+
+
+def test_prefix_sums_under_union(spark):
+    df = spark.createDataFrame([(i, i % 3) for i in range(500)], "a int, p int")
+    ranked = stats.row_numbers(df, ["a"], "rn")
+    both = ranked.where("p = 0").unionByName(ranked.where("p <> 0")).toPandas()
+    assert sorted(both["rn"].astype(int)) == list(range(1, 501))
+    assert (both["rn"] == both["a"] + 1).all()
