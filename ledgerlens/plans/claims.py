@@ -245,23 +245,23 @@ def top_agents_by_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_claim_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.by_state(featured_claims(spark, data_dir))
+    return profiling.by_state(featured_claims(spark, data_dir, persist=False))
 
 
 def state_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.mismatch_rate(featured_claims(spark, data_dir))
+    return profiling.mismatch_rate(featured_claims(spark, data_dir, persist=False))
 
 
 def temporal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.temporal_counts(featured_claims(spark, data_dir))
+    return profiling.temporal_counts(featured_claims(spark, data_dir, persist=False))
 
 
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.peak_periods(profiling.temporal_counts(featured_claims(spark, data_dir)))
+    return profiling.peak_periods(profiling.temporal_counts(featured_claims(spark, data_dir, persist=False)))
 
 
 def risk_tier_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.by_risk_segment(featured_claims(spark, data_dir))
+    return profiling.by_risk_segment(featured_claims(spark, data_dir, persist=False))
 
 
 def iqr_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,16 @@ def cleaned_claim_tables(spark: SparkSession, data_dir: str, persist: bool = Tru
     return ClaimTables(claims, agents, vendors, c.report.unionByName(a.report).unionByName(v.report))
 
 
-def featured_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned claims with processing delay, ratio and customer claim frequency."""
+def featured_claims(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
+    """Cleaned claims with processing delay, ratio and customer claim frequency.
+
+    Queries that read the result once pass ``persist=False``: caching would
+    hold every column of every claim, while the plain plan lets the scan read
+    only the columns the query needs.
+    """
     c = cleaning.clean_claims(read_table(spark, data_dir, "insurance_claims"))
-    return features.claim_features(c.df).persist()
+    featured = features.claim_features(c.df)
+    return featured.persist() if persist else featured
 
 
 def clean_agent_table(spark: SparkSession, data_dir: str) -> DataFrame:
