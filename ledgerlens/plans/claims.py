@@ -45,7 +45,7 @@ def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean claims plus processing delay, claim-to-premium ratio and customer frequency."""
-    return featured_claims(spark, data_dir)
+    return featured_claims(spark, data_dir, persist=False)
 
 
 def clean_agents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,15 +224,15 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insurance_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.by_insurance_type(featured_claims(spark, data_dir))
+    return profiling.by_insurance_type(featured_claims(spark, data_dir, persist=False))
 
 
 def severity_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.crosstab_share(featured_claims(spark, data_dir))
+    return profiling.crosstab_share(featured_claims(spark, data_dir, persist=False))
 
 
 def agent_claim_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.by_agent(featured_claims(spark, data_dir), clean_agent_table(spark, data_dir))
+    return profiling.by_agent(featured_claims(spark, data_dir, persist=False), clean_agent_table(spark, data_dir))
 
 
 def agent_approval_spread(spark: SparkSession, data_dir: str) -> DataFrame:
