@@ -57,7 +57,8 @@ class Automaton:
 
     ``arcs[n - 1]`` holds log10 weights of n-grams, taken from the state of
     their first n - 1 words; NaN if the n-gram is unknown. ``failures[n - 1]``
-    holds the weight of leaving the state of an n-gram by its failure arc.
+    holds the weight of leaving the state of an n-gram by its failure arc. Each
+    has one more entry, for places (-1) where a text has no such n-gram.
     """
 
     arcs: list[np.ndarray]
@@ -79,13 +80,13 @@ class Automaton:
             context[here], shorter[here] = tokens.at[n - 2][last - 1], tokens.at[n - 2][last]
             chance.append((counts[n - 1] + prior * chance[-1][shorter]) / (counts[n - 2][context] + prior))
         with np.errstate(divide="ignore"):
-            arcs = [np.where(c > 0, np.log10(p), np.nan) for c, p in zip(counts, chance)]
-        return cls(arcs, [np.log10(prior / (c + prior)) for c in counts[:-1]], float(np.log10(unknown or 1e-99)))
+            arcs = [np.append(np.where(c > 0, np.log10(p), np.nan), np.nan) for c, p in zip(counts, chance)]
+        return cls(arcs, [np.append(np.log10(prior / (c + prior)), 0) for c in counts[:-1]], float(np.log10(unknown or 1e-99)))
 
     def score(self, places: np.ndarray) -> float:
         """Walk through one text from left to right; ``places`` are its columns of :attr:`Tokens.at`."""
-        arcs = [np.where(p >= 0, a[p], np.nan).tolist() for a, p in zip(self.arcs, places)]
-        failures = [np.where(p >= 0, f[p], 0.0).tolist() for f, p in zip(self.failures, places)]
+        arcs = [a[p].tolist() for a, p in zip(self.arcs, places)]
+        failures = [f[p].tolist() for f, p in zip(self.failures, places)]
         longest, total, state = len(failures), 0.0, 0
         for i, first in enumerate(arcs[0]):
             while state and arcs[state][i] != arcs[state][i]:  # no such arc: follow the failure arc
