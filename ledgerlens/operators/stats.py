@@ -2,10 +2,9 @@
 
 - ``exact_quantiles``: exact, linearly interpolated quantiles (the definition
   pandas and DuckDB's ``quantile_cont`` use) without holding a whole group in
-  one task. An approximate sketch brackets each wanted rank, conditional counts
-  place the bracket, and only the rows inside a bracket are ranked exactly. A
-  bracket that is still too large is narrowed again, so every task sees a
-  bounded number of rows however large or skewed a group is.
+  one task. An approximate sketch brackets each wanted rank; values inside the
+  brackets are counted by value, so ties collapse before they are shuffled, and
+  everything between brackets is counted in bulk.
 - ``prefix_sums``: running totals over a global order. Rows are range
   partitioned, each partition's totals are added up in a small table, and the
   offsets are applied partition by partition, so no window runs in one task.
@@ -16,11 +15,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.session import ensure_checkpoint_dir
 
@@ -28,12 +27,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 BROADCAST_MAX_ROWS = 200_000
 # Rank error of the bracketing sketch is 1 / SKETCH_ACCURACY of a group's rows.
 SKETCH_ACCURACY = 10_000
-# A bracket above this many rows is narrowed by another pass before ranking.
-BRACKET_MAX_ROWS = 2_000_000
-# Groups up to this size are ranked whole in one pass; larger ones are
-# bracketed first so the ranking work spreads over many tasks.
-WHOLE_GROUP_MAX_ROWS = 100_000
-MAX_NARROWING_PASSES = 6
+# Every bracket is cut into so many steps of equal width, which are counted on their own.
+BRACKET_STEPS = 1000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
@@ -50,9 +45,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
 
 
 def beside(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put the columns of two one-row aggregates side by side (an equi-join on a constant)."""
-    return (a.withColumn("_one", F.lit(1))
-            .join(F.broadcast(b.withColumn("_one", F.lit(1))), "_one", "inner").drop("_one"))
+    """Put the columns of two one-row aggregates side by side."""
+    return a.crossJoin(F.broadcast(b))
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``groups`` to the rows with the same keys; null equals null."""
+    named = groups.withColumnsRenamed({k: f"_of{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys])
+    return rows.join(named, same).drop(*[f"_of{k}" for k in keys])
 
 
 def _values(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
@@ -69,140 +70,57 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
     per entry of ``probs`` (name -> probability) and, if asked, ``n``. For n
     values sorted as x[0..n-1] and probability q, h = (n - 1) q and the result
     is x[floor(h)] + (h - floor(h)) (x[floor(h) + 1] - x[floor(h)]).
+
+    A step number that never falls as the value grows says where a value lies
+    among the brackets. Rows are counted per step, and inside brackets per
+    value. The counts per step lead to the steps with the wanted ranks, and only
+    their values are put in order.
     """
-    by = list(by)
-    names = list(probs)
-    vals = _values(df, value, by)
-    keys = by if by else ["_g"]
+    names, keys = list(probs), list(by) or ["_g"]
+    vals = _values(df, value, list(by))
     if not by:
         vals = vals.withColumn("_g", F.lit(0))
-
-    sizes = vals.groupBy(*keys).agg(F.count("*").alias("n")).persist()
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= min(WHOLE_GROUP_MAX_ROWS, BRACKET_MAX_ROWS):
-        out = _pick_whole_groups(vals, keys, names, probs)
-        if with_count:
-            out = out.join(sizes, keys, "inner")
-        return out.drop("_g") if not by else out
-
-    # Large groups: a sketch brackets every wanted rank first.
+    ensure_checkpoint_dir(df.sparkSession)
     eps = 3.0 / SKETCH_ACCURACY
-    aggs = [F.count("*").alias("n")]
-    for i, name in enumerate(names):
-        q = float(probs[name])
-        aggs.append(F.percentile_approx("_v", [max(0.0, q - eps), min(1.0, q + eps)],
-                                        SKETCH_ACCURACY).alias(f"_b{i}"))
-    groups = vals.groupBy(*keys).agg(*aggs).cache()
-    targets = groups.select(*keys, "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("t"), F.lit(float(probs[name])).alias("q"),
-                 F.col(f"_b{i}")[0].alias("lo"), F.col(f"_b{i}")[1].alias("hi"))
-        for i, name in enumerate(names)])).alias("x")).select(*keys, "n", "x.*")
-    h = (F.col("n") - 1) * F.col("q")
-    targets = (targets.withColumn("r0", F.floor(h).cast("long"))
-               .withColumn("r1", F.least(F.col("r0") + 1, F.col("n") - 1))
-               .withColumn("frac", h - F.col("r0")))
-    small = targets.count() <= BROADCAST_MAX_ROWS
-
-    for attempt in range(MAX_NARROWING_PASSES + 1):
-        targets = _place(vals, targets, keys, small).cache()
-        widest = targets.agg(F.max("inside")).first()[0] or 0
-        if widest <= BRACKET_MAX_ROWS or attempt == MAX_NARROWING_PASSES:
-            break
-        targets = _narrow(vals, targets, keys, small)
-
-    picked = _pick(vals, targets, keys, small)
-    wide = picked.groupBy(*keys).pivot("t", list(range(len(names)))).agg(F.first("value"))
-    out = wide.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
-    if with_count:
-        out = out.join(sizes, keys, "inner")
-    if not by:
-        out = out.drop("_g")
-    return out
-
-
-def _pick_whole_groups(vals: DataFrame, keys: list[str], names: list[str], probs: Mapping[str, float]) -> DataFrame:
-    """Rank every row of each group once and read all wanted ranks from it.
-
-    Used when every group holds at most ``WHOLE_GROUP_MAX_ROWS`` values, so
-    one sorted window partition per group stays small.
-    """
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = (vals.withColumn("_pos", F.row_number().over(w) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
-    aggs, keep = [], F.lit(False)
-    for i, name in enumerate(names):
-        h = (F.col("_n") - 1) * F.lit(float(probs[name]))
-        r0 = F.floor(h)
-        r1 = F.least(r0 + 1, F.col("_n") - 1)
-        keep = keep | (F.col("_pos") == r0) | (F.col("_pos") == r1)
-        v0 = F.max(F.when(F.col("_pos") == r0, F.col("_v")))
-        v1 = F.max(F.when(F.col("_pos") == r1, F.col("_v")))
-        frac = F.first(h - r0)
-        aggs.append((v0 + frac * (v1 - v0)).alias(name))
-    return ranked.where(keep).groupBy(*keys).agg(*aggs)
-
-
-def _bc(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
-def _place(vals: DataFrame, targets: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Count rows below and inside each bracket; repair a bracket that misses.
-
-    A bracket is good when fewer than r0 + 1 rows lie below it and more than
-    r1 rows lie at or below its top. A sketch miss, never expected, falls back
-    to the whole group so the answer stays exact.
-    """
-    t = targets.select(*keys, "t", "lo", "hi")
-    counts = (vals.join(_bc(t, small), keys, "inner").groupBy(*keys, "t").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("below"),
-        F.count_if(F.col("_v") <= F.col("hi")).alias("upto")))
-    base = targets.drop(*[c for c in ("below", "inside") if c in targets.columns])
-    out = base.join(counts, keys + ["t"], "left").fillna(0, ["below", "upto"])
-    ok = (F.col("below") <= F.col("r0")) & (F.col("upto") > F.col("r1"))
-    return (out.withColumn("ok", ok)
-            .withColumn("lo", F.when(F.col("ok"), F.col("lo")).otherwise(F.lit(-math.inf)))
-            .withColumn("hi", F.when(F.col("ok"), F.col("hi")).otherwise(F.lit(math.inf)))
-            .withColumn("inside", F.when(F.col("ok"), F.col("upto") - F.col("below")).otherwise(F.col("n")))
-            .withColumn("below", F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0).cast("long")))
-            .drop("ok", "upto"))
-
-
-# Percentage grid used to narrow a bracket that is still too large.
-_GRID = 1000
-
-
-def _narrow(vals: DataFrame, targets: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Tighter brackets from a sketch over the rows inside each bracket only."""
-    t = targets.select(*keys, "t", "lo", "hi")
-    inside = (vals.join(_bc(t, small), keys, "inner")
-              .where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))))
-    grid = [i / _GRID for i in range(_GRID + 1)]
-    sk = inside.groupBy(*keys, "t").agg(
-        F.percentile_approx("_v", grid, SKETCH_ACCURACY * 10).alias("g"))
-    rel0 = (F.col("r0") - F.col("below")) / F.col("inside")
-    rel1 = (F.col("r1") - F.col("below") + 1) / F.col("inside")
-    i_lo = F.greatest(F.lit(0), F.floor(rel0 * _GRID).cast("int") - 2)
-    i_hi = F.least(F.lit(_GRID), F.ceil(rel1 * _GRID).cast("int") + 2)
-    return (targets.join(sk, keys + ["t"], "left")
-            .withColumn("lo", F.coalesce(F.get(F.col("g"), i_lo), F.col("lo")))
-            .withColumn("hi", F.coalesce(F.get(F.col("g"), i_hi), F.col("hi")))
-            .drop("g"))
-
-
-def _pick(vals: DataFrame, targets: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Rank rows inside each bracket and interpolate between ranks r0 and r1."""
-    t = targets.select(*keys, "t", "lo", "hi", "below", "r0", "r1", "frac")
-    inside = (vals.join(_bc(t, small), keys, "inner")
-              .where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))))
-    w = Window.partitionBy(*keys, "t").orderBy("_v")
-    ranked = inside.withColumn("_pos", F.row_number().over(w) - 1 + F.col("below"))
-    at = ranked.where((F.col("_pos") == F.col("r0")) | (F.col("_pos") == F.col("r1")))
-    agg = at.groupBy(*keys, "t").agg(
-        F.max(F.when(F.col("_pos") == F.col("r0"), F.col("_v"))).alias("v0"),
-        F.max(F.when(F.col("_pos") == F.col("r1"), F.col("_v"))).alias("v1"),
-        F.first("frac").alias("frac"))
-    return agg.select(*keys, "t", (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("value"))
+    ends = [min(1.0, max(0.0, float(p) + d)) for p in probs.values() for d in (-eps, eps)]
+    # In a group of few rows a bracket of that width can miss a neighbouring rank; there it spans all values.
+    few = F.count("*") < 3 * SKETCH_ACCURACY
+    sketch = F.percentile_approx("_v", ends, SKETCH_ACCURACY)
+    groups = vals.groupBy(*keys).agg(F.count("*").alias("n"), *[
+        F.when(few, end("_v")).otherwise(sketch[2 * i + k]).alias(f"_{side}{i}")
+        for i in range(len(names)) for k, (side, end) in enumerate((("lo", F.min), ("hi", F.max)))]).checkpoint()
+
+    def step(i: int) -> Column:
+        v, lo, hi = F.col("_v"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        inner = F.when(hi > lo, F.floor((v - lo) / (hi - lo) * BRACKET_STEPS)).otherwise(0)
+        return F.when(v < lo, -1).when(v > hi, BRACKET_STEPS + 1).otherwise(inner)
+
+    placed = _join_groups(vals, groups, keys)
+    bracketed = reduce(or_, [F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i in range(len(names))])
+    counts = (placed.select(*keys, reduce(lambda a, b: a + b, map(step, range(len(names)))).cast("long").alias("_step"),
+                            F.when(bracketed, F.col("_v")).alias("_v"))
+              .groupBy(*keys, "_step", "_v").agg(F.count("*").alias("_c")).checkpoint())
+    before = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (counts.groupBy(*keys, "_step").agg(F.sum("_c").alias("_in"))
+             .withColumn("_before", F.coalesce(F.sum("_in").over(before), F.lit(0))))
+    steps = _join_groups(steps, groups.select(*keys, "n"), keys)
+    ranks = {}
+    for name in names:
+        h = (F.col("n") - 1) * F.lit(float(probs[name]))
+        ranks[name] = F.floor(h), F.least(F.floor(h) + 1, F.col("n") - 1), h - F.floor(h)
+    wanted = reduce(or_, [(r >= F.col("_before")) & (r < F.col("_before") + F.col("_in"))
+                          for low, high, _ in ranks.values() for r in (low, high)])
+    steps = steps.where(wanted).drop("_in")
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys, "_step").orderBy("_v"))
+    values = _join_groups(counts, steps, [*keys, "_step"]).withColumn("_upto", upto)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    out = values.groupBy(*keys).agg(
+        *[(at(low) + F.max(part) * (at(high) - at(low))).alias(name) for name, (low, high, part) in ranks.items()],
+        *([F.max("n").alias("n")] if with_count else []))
+    return out if by else out.drop("_g")
 
 
 def exact_quantiles_of_columns(df: DataFrame, cols: Sequence[str], probs: Mapping[str, float],
@@ -231,76 +149,32 @@ def prefix_sums(df: DataFrame, order: Sequence[str | Column], sums: Mapping[str,
     """Append running totals of ``sums`` over ``order`` within ``partition_by``.
 
     ``order`` must be a total order for results to be reproducible. Work is
-    split by range partitioning on (partition_by, order): every partition
-    computes its local running totals, a small table of per-partition totals
-    gives each partition its offset, and no task holds more than one range.
+    split by range partitioning on (partition_by, order): each range computes
+    its own running totals in a window, and a small table of totals per range
+    gives it its offset, so no task holds more than one range.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     part = list(partition_by)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    names = list(sums)
-    base = df.withColumns({f"_ps_{i}": sums[n].cast("double") for i, n in enumerate(names)})
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (base.repartitionByRange(num_partitions, *[F.col(p) for p in part], *order_cols)
-              .sortWithinPartitions(*[F.col(p) for p in part], *order_cols)
-              .withColumn("_pid", F.spark_partition_id()))
-    # A reliable checkpoint stores each row's range partition id with the row,
-    # so the offsets below stay right wherever the frame is later used.
-    ranged = ranged.checkpoint(eager=True)
-    tot_cols = [F.sum(f"_ps_{i}").alias(f"_t_{i}") for i in range(len(names))]
-    totals = ranged.groupBy("_pid", *part).agg(*tot_cols)
-    n_tot = totals.count()
-    if n_tot > 5_000_000:
-        raise ValueError("too many (partition, group) totals for prefix_sums; use fewer groups")
-    w = Window.partitionBy(*part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *part, *[
-        F.coalesce(F.sum(f"_t_{i}").over(w), F.lit(0.0)).alias(f"_o_{i}") for i in range(len(names))])
-    table = {}
-    for r in offsets.collect():
-        table[(r["_pid"],) + tuple(r[p] for p in part)] = [r[f"_o_{i}"] for i in range(len(names))]
-    bc = spark.sparkContext.broadcast(table)
-    schema = T.StructType(ranged.schema.fields + [T.StructField(n, T.DoubleType(), True) for n in names])
-    k = len(names)
-    internal = [f"_ps_{i}" for i in range(k)]
-
-    def run(batches):
-        offs = bc.value
-        running: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{n: pd.Series(dtype="float64") for n in names})
-                continue
-            pids = pdf["_pid"].tolist()
-            if part:
-                gkeys = [(p,) + g for p, g in zip(pids, zip(*[pdf[c].tolist() for c in part]))]
-            else:
-                gkeys = [(p,) for p in pids]
-            vals = pdf[internal].to_numpy(dtype="float64", na_value=0.0)
-            out = vals.copy()
-            # Within a range partition, groups are contiguous runs of sorted rows.
-            start = 0
-            n = len(pdf)
-            while start < n:
-                g = gkeys[start]
-                end = start
-                while end < n and gkeys[end] == g:
-                    end += 1
-                base_off = running.get(g)
-                if base_off is None:
-                    base_off = list(offs.get(g, [0.0] * k))
-                seg_incl = vals[start:end].cumsum(axis=0) + base_off
-                out[start:end] = seg_incl if inclusive else seg_incl - vals[start:end]
-                running[g] = list(seg_incl[-1])
-                start = end
-            res = pdf.copy()
-            for i, nme in enumerate(names):
-                res[nme] = out[:, i]
-            yield res
-
-    result = ranged.mapInPandas(run, schema)
-    return result.drop(*internal, "_pid")
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    # A reliable checkpoint stores each row's range with the row, so the
+    # offsets below stay right wherever the frame is later used.
+    ranged = (df.withColumns({f"_ps_{i}": s.cast("double") for i, s in enumerate(sums.values())})
+              .repartitionByRange(num_partitions, *[F.col(p) for p in part], *order_cols)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range", *part).agg(*[F.sum(f"_ps_{i}").alias(f"_t_{i}") for i in range(len(sums))])
+               .select("_range", *part, *[
+                   F.coalesce(F.sum(f"_t_{i}").over(before), F.lit(0.0)).alias(f"_o_{i}") for i in range(len(sums))]))
+    inside = (Window.partitionBy("_range", *part).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = {}
+    for i, name in enumerate(sums):
+        here = F.coalesce(F.sum(f"_ps_{i}").over(inside), F.lit(0.0)) + F.col(f"_o_{i}")
+        totals[name] = here if inclusive else here - F.coalesce(F.col(f"_ps_{i}"), F.lit(0.0))
+    return _join_groups(ranged, offsets, ["_range", *part]).withColumns(totals).select(*df.columns, *[n for n in sums if n not in df.columns])
 
 
 def row_numbers(df: DataFrame, order: Sequence[str | Column], name: str = "row_number",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import stats
@@ -33,15 +34,24 @@ def test_exact_quantiles_ungrouped_and_ties(spark):
     assert got["q1"] == s.quantile(0.25) and got["med"] == s.quantile(0.5)
 
 
-def test_exact_quantiles_narrowing_pass(spark, monkeypatch):
-    monkeypatch.setattr(stats, "BRACKET_MAX_ROWS", 50)
+@pytest.mark.parametrize("values", [[5.0] * 4000, [0.0, 1.0] * 2000, [0.0] * 3999 + [1.0], [1.0, 2.0], [7.0]])
+def test_exact_quantiles_of_tied_values(spark, monkeypatch, values):
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 100)
+    got = stats.exact_quantiles(spark.createDataFrame([(v,) for v in values], "v double"), "v",
+                                {"q0": 0.0, "med": 0.5, "p95": 0.95, "top": 1.0}).first()
+    want = pd.Series(values)
+    assert [got[c] for c in ("q0", "med", "p95", "top")] == [want.quantile(q) for q in (0.0, 0.5, 0.95, 1.0)]
+
+
+def test_exact_quantiles_inside_narrow_brackets(spark, monkeypatch):
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 200)
+    monkeypatch.setattr(stats, "BRACKET_STEPS", 5)
     rng = np.random.default_rng(3)
-    vals = rng.normal(size=20000)
+    vals = np.concatenate([rng.normal(size=20000), rng.choice([0.25, 1e6], 3000)])
     df = spark.createDataFrame(pd.DataFrame({"v": vals}))
-    got = stats.exact_quantiles(df, "v", {"med": 0.5, "p95": 0.95}).first()
+    got = stats.exact_quantiles(df, "v", {"p49": 0.49, "med": 0.5, "p95": 0.95}).first()
     s = pd.Series(vals)
-    assert abs(got["med"] - s.quantile(0.5)) < 1e-12
-    assert abs(got["p95"] - s.quantile(0.95)) < 1e-12
+    assert [got["p49"], got["med"], got["p95"]] == pytest.approx([s.quantile(q) for q in (0.49, 0.5, 0.95)], abs=1e-12)
 
 
 def test_prefix_sums_grouped(spark):
@@ -65,15 +75,10 @@ def test_row_numbers_global(spark):
     assert out["rn"].tolist() == list(range(1, 1001))
 
 
-def test_exact_quantiles_bracket_path(spark, monkeypatch):
-    monkeypatch.setattr(stats, "WHOLE_GROUP_MAX_ROWS", 10)
-    rng = np.random.default_rng(9)
-    pdf = pd.DataFrame({"g": rng.choice(["a", "b"], 3000), "v": rng.integers(0, 40, 3000).astype(float)})
-    got = stats.exact_quantiles(spark.createDataFrame(pdf), "v", {"q1": 0.25, "med": 0.5, "p95": 0.95},
-                                by=["g"]).toPandas().set_index("g")
-    for g, sub in pdf.groupby("g"):
-        for name, q in {"q1": 0.25, "med": 0.5, "p95": 0.95}.items():
-            assert abs(got.loc[g, name] - sub["v"].quantile(q)) < 1e-12
+def test_exact_quantiles_with_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0), ("b", None)], "g string, v double")
+    got = {r.g: r.med for r in stats.exact_quantiles(df, "v", {"med": 0.5}, by=["g"]).collect()}
+    assert got == {None: 2.0, "a": 5.0}
 
 
 def test_prefix_sums_under_union(spark):
