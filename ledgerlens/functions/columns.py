@@ -100,11 +100,6 @@ def weekday_name(d: str | Column) -> Column:
     return F.date_format(col(d), "EEEE")
 
 
-def weekday_order(d: str | Column) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(col(d)) + 1
-
-
 def iso_week_key(d: str | Column) -> Column:
     """ISO week-year and week as ``YYYY-Www``: 2021-01-01 gives ``2020-W53``."""
     x = col(d)
@@ -115,7 +110,3 @@ def number_text(c: str | Column) -> Column:
     """A number as text without a trailing ``.0``: 13.0 gives 13, 13.5 gives 13.5."""
     x = col(c).cast("double")
     return F.when(x == F.floor(x), F.floor(x).cast("bigint").cast("string")).otherwise(x.cast("string"))
-
-
-def clip01(c: Column) -> Column:
-    return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))

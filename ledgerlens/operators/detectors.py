@@ -103,7 +103,3 @@ def finish_model_scores(df: DataFrame, raw_col: str, prefix: str, rate: float) -
     """Contamination flag and min-max score of a model's raw outlier score."""
     flagged = contamination_flag(df, raw_col, f"{prefix}_flag", rate)
     return minmax_scale(flagged, raw_col, f"{prefix}_score")
-
-
-def apply_rules(df: DataFrame, config: ScenarioConfig) -> DataFrame:
-    return rule_columns(df, config.rules)

@@ -79,11 +79,6 @@ def explain(df: DataFrame, config: ScenarioConfig, out: str = "explanation") ->
     return with_detector_columns(df).withColumn(out, explanation(config))
 
 
-def distinct_names(dim: DataFrame, key: str, name: str) -> DataFrame:
-    """One name per key of a dimension whose repeated rows are identical copies."""
-    return dim.groupBy(key).agg(F.min(name).alias(name))
-
-
 def mark_top_n(scored: DataFrame, top: DataFrame, key_col: str, n: int = 100,
                out: str = "is_top_100_anomaly") -> DataFrame:
     """Flag rows whose key is among the first ``n`` rows of the shortlist ``top``."""

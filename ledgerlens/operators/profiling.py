@@ -86,6 +86,9 @@ def histogram(df: DataFrame, cols: Sequence[str] = HISTOGRAM_COLUMNS, bins: int
            .withColumn("width", (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))))
     rng = rng.persist()
     b = F.floor((F.col("value") - F.col("lo0")) / F.col("width")).cast("int")
+    # Division can land next to the edges that are reported, so compare with those.
+    b = (b + (F.col("value") >= F.col("lo0") + (b + 1) * F.col("width")).cast("int")
+         - (F.col("value") < F.col("lo0") + b * F.col("width")).cast("int"))
     counts = (join_small(long, rng, ["column", "_o"], "inner")
               .withColumn("bin", F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)))
               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))

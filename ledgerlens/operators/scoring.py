@@ -1,16 +1,15 @@
 """The generic scorer: every detector of a ``ScenarioConfig`` over one table.
 
-The input gets stable row ids (a reliable checkpoint), z-scores and rules are
-native column expressions, and the two models run on a narrow projection of
-row id and features. Their raw scores are joined back to the wide rows in one
-shuffle, and flags, min-max scores and the ensemble are column arithmetic
-with cut-offs computed on the narrow table.
+The input gets stable row ids (a reliable checkpoint). Each detector runs to the
+end on a narrow projection of its own and stores a narrow table of row ids and
+results, so one that fails, even in the middle of its run, is left out while the
+others count. The tables are then joined to the wide rows by row id.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DETECTORS, ScenarioConfig
 from ledgerlens.operators.detectors import group_zscore, rule_columns
-from ledgerlens.operators.ensemble import ensemble_score, with_detector_columns
+from ledgerlens.operators.ensemble import ensemble_score
 from ledgerlens.operators.forest import forest_raw
 from ledgerlens.operators.neighbours import ROW_ID, lof_raw, with_row_ids
 from ledgerlens.operators.stats import exact_quantiles, join_small
@@ -48,64 +47,67 @@ def model_flags(models: DataFrame, prefix: str, rate: float):
     return flag, score
 
 
-def model_scores(base: DataFrame, config: ScenarioConfig, methods: Sequence[str]) -> tuple[DataFrame | None, list[str]]:
-    """Raw forest and LOF scores per row id on a narrow projection."""
-    feats = sorted(set(config.iso_features) | set(config.lof_features))
-    narrow = base.select(ROW_ID, config.key_col, *feats)
-    tables, present = [], []
-    if "iso" in methods:
-        try:
-            iso = forest_raw(narrow, config.key_col, config.iso_features, n_trees=config.n_trees,
-                             seed=config.seed).select(ROW_ID, "iso_raw")
-            tables.append(iso)
-            present.append("iso")
-        except Exception:
-            log.exception("isolation forest failed; it is left out of the ensemble")
-    if "lof" in methods:
-        try:
-            lo = lof_raw(narrow, config.key_col, config.lof_features, n_neighbors=config.n_neighbors,
-                         seed=config.seed)
-            tables.append(lo)
-            present.append("lof")
-        except Exception:
-            log.exception("LOF failed; it is left out of the ensemble")
-    if not tables:
-        return None, present
-    models = tables[0]
-    for t in tables[1:]:
-        models = models.join(t, ROW_ID, "full")
-    return models.persist(), present
+def _zscores(base: DataFrame, config: ScenarioConfig) -> DataFrame:
+    return group_zscore(base.select(ROW_ID, config.amount_col, config.group_col), config.amount_col, config.group_col,
+                        config.z_threshold)
+
+
+def _rules(base: DataFrame, config: ScenarioConfig) -> DataFrame:
+    return rule_columns(base, config.rules)
+
+
+def _forest(base: DataFrame, config: ScenarioConfig) -> DataFrame:
+    raw = forest_raw(base.select(ROW_ID, config.key_col, *config.iso_features), config.key_col, config.iso_features,
+                     n_trees=config.n_trees, seed=config.seed)
+    return _with_flags(raw, "iso", config)
+
+
+def _lof(base: DataFrame, config: ScenarioConfig) -> DataFrame:
+    raw = lof_raw(base.select(ROW_ID, config.key_col, *config.lof_features), config.key_col, config.lof_features,
+                  n_neighbors=config.n_neighbors, seed=config.seed)
+    return _with_flags(raw, "lof", config)
+
+
+def _with_flags(raw: DataFrame, prefix: str, config: ScenarioConfig) -> DataFrame:
+    raw = raw.select(ROW_ID, f"{prefix}_raw").checkpoint()
+    flag, score = model_flags(raw, prefix, config.contamination)
+    return raw.withColumns({f"{prefix}_flag": flag, f"{prefix}_score": score})
+
+
+RUN: dict[str, Callable[[DataFrame, ScenarioConfig], DataFrame]] = {
+    "zscore": _zscores, "iso": _forest, "lof": _lof, "rule": _rules}
+
+
+def _result_columns(detector: str, config: ScenarioConfig) -> dict[str, str]:
+    """Names and types of what a detector adds."""
+    extra = {"zscore": {"zscore": "double"}, "rule": {r.name: "boolean" for r in config.rules},
+             "iso": {"iso_raw": "double"}, "lof": {"lof_raw": "double"}}[detector]
+    return extra | {f"{detector}_flag": "boolean", f"{detector}_score": "double"}
 
 
 def score(df: DataFrame, config: ScenarioConfig, methods: Sequence[str] = DETECTORS) -> Scored:
     """Attach each detector's columns and the renormalised ensemble to every row.
 
-    A detector that fails is left out with NULL columns; none at all is an error.
+    A detector that is not asked for or fails has NULL columns and no weight in
+    the ensemble; if none is left, that is an error.
     """
     base = df if ROW_ID in df.columns else with_row_ids(df)
-    out = base
-    present: list[str] = []
-    if "zscore" in methods:
-        out = group_zscore(out, config.amount_col, config.group_col, config.z_threshold)
-        present.append("zscore")
-    if "rule" in methods:
-        out = rule_columns(out, config.rules)
-        present.append("rule")
-    models, model_present = model_scores(base, config, methods)
-    if models is not None:
-        exprs = {}
-        for p in model_present:
-            flag, sc = model_flags(models, p, config.contamination)
-            exprs[f"{p}_flag"] = flag
-            exprs[f"{p}_score"] = sc
-        out = out.join(models, ROW_ID, "left").withColumns(exprs)
-        present += model_present
+    out, present = base, []
+    for detector in DETECTORS:
+        columns = _result_columns(detector, config)
+        if detector in methods:
+            try:
+                found = RUN[detector](base, config).select(ROW_ID, *columns).checkpoint()
+            except Exception:
+                log.exception("detector %s failed; it is left out of the ensemble", detector)
+            else:
+                out = out.join(found, ROW_ID, "left")
+                present.append(detector)
+                continue
+        out = out.withColumns({c: F.lit(None).cast(t) for c, t in columns.items()})
     if not present:
         raise RuntimeError("no detector produced scores")
-    out = with_detector_columns(out)
-    ordered = [d for d in DETECTORS if d in present]
-    out = ensemble_score(out, ordered, config.ensemble_weights).persist()
-    return Scored(out, ordered)
+    return Scored(ensemble_score(out, present, config.ensemble_weights).persist(), present)
 
 
 def attach_names(top: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:

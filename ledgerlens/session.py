@@ -74,12 +74,3 @@ def output_dir(spark: SparkSession, job: str) -> str:
     if not base:
         base = ensure_checkpoint_dir(spark).rstrip("/") + "/ledgerlens-output"
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
