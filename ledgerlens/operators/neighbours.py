@@ -2,13 +2,15 @@
 
 The search is exact and never forms all pairs:
 
-1. A bounded sample of points gives k-d splits; every point gets a cell from a
-   nested native ``CASE WHEN`` expression.
+1. A sample of points gives k-d splits. The tree is broadcast as arrays, and
+   every point walks down it to its cell.
 2. Within each cell, blocked NumPy distances give every point k candidates and
    so an upper bound on its k-th distance (infinite when the cell is too small).
 3. Each point is sent only to the other cells whose bounding box lies within
-   that bound; a target cell with many visitors is split into chunks so no
-   group grows without bound. Candidates found there join the first ones.
+   that bound, found by a walk down the tree that drops branches out of reach. A
+   point with many such cells (an outlier) sees the nearest ones first, and then
+   those that its tighter bound still reaches. A target cell with many visitors
+   is split into chunks so no group grows without bound.
 4. The best k by (distance, neighbour key, row id) are kept per point.
 
 Candidates are found with a fast dot-product pass, but every reported
@@ -19,9 +21,7 @@ distances stay equal and ties break on the neighbour key as documented.
 
 from __future__ import annotations
 
-import logging
 import math
-import time
 from collections.abc import Sequence
 
 import numpy as np
@@ -35,10 +35,11 @@ from ledgerlens.operators.detectors import finish_model_scores
 from ledgerlens.operators.stats import impute_and_standardize, row_numbers
 from ledgerlens.session import ensure_checkpoint_dir
 
-log = logging.getLogger(__name__)
 
 ROW_ID = "_rid"
 SAMPLE_POINTS = 50_000
+SAMPLE_POINTS_PER_CELL = 8
+VISIT_FIRST = 4
 CELL_SIZE = 2_048
 GROUP_LIFT = 2
 MAX_QUERIES_PER_GROUP = 8_192
@@ -111,12 +112,65 @@ def leaf_groups(tree, lift: int) -> dict[int, int]:
     return out
 
 
-def cell_expression(tree, cols: Sequence[str]):
-    if tree[0] == "leaf":
-        return F.lit(tree[1])
-    _, dim, value, left, right = tree
-    return F.when(F.col(cols[dim]) < F.lit(value), cell_expression(left, cols)).otherwise(
-        cell_expression(right, cols))
+class CellTree:
+    """The split tree as arrays: node i splits on ``dim[i]`` at ``value[i]`` into ``left[i]`` and ``right[i]``, or is a cell."""
+
+    def __init__(self, tree, groups: dict[int, int]):
+        self.dim, self.value, self.left, self.right, self.cell = [], [], [], [], []
+        self.group = np.array([groups[c] for c in sorted(groups)], dtype="int64")
+
+        def add(node) -> int:
+            at = len(self.dim)
+            leaf = node[0] == "leaf"
+            for values, value in ((self.dim, 0 if leaf else node[1]), (self.value, 0.0 if leaf else node[2]),
+                                  (self.left, -1), (self.right, -1), (self.cell, node[1] if leaf else -1)):
+                values.append(value)
+            if not leaf:
+                self.left[at], self.right[at] = add(node[3]), add(node[4])
+            return at
+
+        add(tree)
+
+    def cells_of(self, X: np.ndarray) -> np.ndarray:
+        out = np.empty(len(X), dtype="int64")
+        todo = [(0, np.arange(len(X)))]
+        while todo:
+            node, rows = todo.pop()
+            if self.cell[node] >= 0:
+                out[rows] = self.cell[node]
+            elif len(rows):
+                left = X[rows, self.dim[node]] < self.value[node]
+                todo += [(self.left[node], rows[left]), (self.right[node], rows[~left])]
+        return out
+
+    def set_boxes(self, lo: np.ndarray, hi: np.ndarray) -> None:
+        """Give every node the box around its cells' points; rows of ``lo`` and ``hi`` are cells (infinite if empty)."""
+        self.lo, self.hi = np.empty((len(self.dim), lo.shape[1])), np.empty((len(self.dim), lo.shape[1]))
+        for node in reversed(range(len(self.dim))):
+            if self.cell[node] >= 0:
+                self.lo[node], self.hi[node] = lo[self.cell[node]], hi[self.cell[node]]
+            else:
+                self.lo[node] = np.minimum(self.lo[self.left[node]], self.lo[self.right[node]])
+                self.hi[node] = np.maximum(self.hi[self.left[node]], self.hi[self.right[node]])
+
+    def within(self, X: np.ndarray, radius2: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, cell) for all cells of other groups within reach, by row and then by distance of the cell."""
+        found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
+        todo = [(0, np.arange(len(X)))]
+        while todo:
+            node, rows = todo.pop()
+            gap = np.maximum(0.0, np.maximum(self.lo[node] - X[rows], X[rows] - self.hi[node]))
+            d2 = (gap * gap).sum(axis=1)
+            near = d2 <= radius2[rows]
+            if self.cell[node] >= 0:
+                near &= own[rows] != self.group[self.cell[node]]
+                near &= self.lo[node, 0] <= self.hi[node, 0]
+                found.append((rows[near], np.full(near.sum(), self.cell[node]), d2[near]))
+            elif near.any():
+                todo += [(self.left[node], rows[near]), (self.right[node], rows[near])]
+        row, cell, d2 = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((cell, d2, row))
+        return row[order], cell[order]
 
 
 # -- NumPy kernels -----------------------------------------------------------
@@ -218,27 +272,36 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
         return spark.createDataFrame([], "_rid long, rank int, nbr_rid long, distance double")
     pts = row_numbers(base, [F.col("_key").asc_nulls_first(), ROW_ID], "_krank").drop("_key")
 
-    # 1. Cells from a bounded hash sample.
-    frac = min(1.0, SAMPLE_POINTS / n)
+    # 1. Cells from a hash sample that grows with their number.
+    cells_wanted = max(1, int(math.ceil(n / cell_size)))
+    frac = min(1.0, max(SAMPLE_POINTS, SAMPLE_POINTS_PER_CELL * cells_wanted) / n)
     sample = (pts.where(F.pmod(F.xxhash64(F.lit(seed), ROW_ID), F.lit(1_000_000)) < F.lit(frac * 1_000_000))
               .select(*zc).toPandas().to_numpy(dtype="float64"))
-    cells_wanted = max(1, int(math.ceil(n / cell_size)))
     depth = int(math.ceil(math.log2(cells_wanted))) if cells_wanted > 1 else 0
     tree, n_cells = build_splits(sample if len(sample) else np.zeros((1, d)), depth)
     # The first pass runs over groups of up to 2 ** GROUP_LIFT neighbouring
     # cells, which tightens every point's k-th distance bound.
     groups = leaf_groups(tree, GROUP_LIFT)
-    group_of = F.create_map(*[x for c, g in sorted(groups.items()) for x in (F.lit(c), F.lit(g))])
-    pts = (pts.withColumn("_cell", cell_expression(tree, zc).cast("int"))
-           .withColumn("_group", F.element_at(group_of, F.col("_cell")).cast("int")).persist())
     n_groups = len(set(groups.values()))
-
-    boxes_pdf = pts.groupBy("_cell").agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(zc)],
-                                         *[F.max(c).alias(f"hi{i}") for i, c in enumerate(zc)]).toPandas()
-    boxes_pdf = boxes_pdf.sort_values("_cell")
-    box_cells = boxes_pdf["_cell"].to_numpy(dtype="int64")
-    lo = boxes_pdf[[f"lo{i}" for i in range(d)]].to_numpy(dtype="float64")
-    hi = boxes_pdf[[f"hi{i}" for i in range(d)]].to_numpy(dtype="float64")
+    cells = CellTree(tree, groups)
+    shared = spark.sparkContext.broadcast(cells)
+
+    def assign(batches):
+        for batch in batches:
+            X = np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in zc]).astype("float64")
+            cell = shared.value.cells_of(X)
+            yield pa.record_batch([*batch.columns, pa.array(cell.astype("int32")),
+                                   pa.array(shared.value.group[cell].astype("int32"))],
+                                  names=[*batch.schema.names, "_cell", "_group"])
+
+    pts = pts.mapInArrow(assign, T.StructType([*pts.schema.fields, T.StructField("_cell", T.IntegerType()),
+                                               T.StructField("_group", T.IntegerType())])).persist()
+    boxes = pts.groupBy("_cell").agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(zc)],
+                                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(zc)]).toPandas()
+    lo, hi = np.full((n_cells, d), np.inf), np.full((n_cells, d), -np.inf)
+    lo[boxes["_cell"]] = boxes[[f"lo{i}" for i in range(d)]].to_numpy(dtype="float64")
+    hi[boxes["_cell"]] = boxes[[f"hi{i}" for i in range(d)]].to_numpy(dtype="float64")
+    cells.set_boxes(lo, hi)
 
     # 2. Candidates within each group of cells.
     local_schema = T.StructType([
@@ -271,17 +334,13 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
         return pa.Table.from_arrays(cols, names=[f.name for f in local_schema.fields])
 
     first = pts.groupBy("_group").applyInArrow(local, local_schema).persist()
-    if log.isEnabledFor(logging.DEBUG):
-        t0 = time.time()
-        log.debug("knn: %d points, %d cells, first pass %d rows in %.1fs", n, n_cells, first.count(), time.time() - t0)
     # Candidates as (d2, key rank, row id) structs, so sorting them sorts by
     # distance, then neighbour key, then row id.
     own = F.arrays_zip(F.col("cand_d2").alias("d2"), F.col("cand_krank").alias("krank"),
                        F.col("cand_rid").alias("nbr_rid"))
     merged = first.select(ROW_ID, own.alias("cands"))
     if n_groups > 1:
-        box_groups = np.array([groups[int(c)] for c in box_cells], dtype="int64")
-        edges2 = _visit_other_cells(spark, first, pts, zc, box_cells, box_groups, lo, hi, k)
+        edges2 = _visit_other_cells(first, pts, zc, cells, k)
         extra = edges2.groupBy(ROW_ID).agg(F.collect_list(F.struct(
             F.col("d2").alias("d2"), F.col("nbr_krank").alias("krank"), F.col("nbr_rid").alias("nbr_rid")))
             .alias("more"))
@@ -299,42 +358,46 @@ EDGE_SCHEMA = T.StructType([
 ])
 
 
-def _visit_other_cells(spark, first: DataFrame, pts: DataFrame, zc: list[str], box_cells: np.ndarray,
-                       box_groups: np.ndarray, lo: np.ndarray, hi: np.ndarray, k: int) -> DataFrame:
+def _visit_other_cells(first: DataFrame, pts: DataFrame, zc: list[str], cells: CellTree, k: int) -> DataFrame:
     """Second pass: search the cells of other groups that may hold closer neighbours."""
-    boxes = spark.sparkContext.broadcast((box_cells, box_groups, lo, hi))
-    visit_schema = T.StructType([
-        T.StructField(ROW_ID, T.LongType()), T.StructField("radius2", T.DoubleType()),
-        *[T.StructField(c, T.DoubleType()) for c in zc],
-        T.StructField("_target", T.ArrayType(T.IntegerType())),
-    ])
-    arrow_schema = pa.schema([(ROW_ID, pa.int64()), ("radius2", pa.float64()),
-                              *[(c, pa.float64()) for c in zc], ("_target", pa.list_(pa.int32()))])
+    shared = first.sparkSession.sparkContext.broadcast(cells)
+    fields = [first.schema[c] for c in (ROW_ID, "radius2", *zc)]
+    names = [f.name for f in fields]
+    schema = T.StructType([*fields, first.schema["_group"], T.StructField("_seen", T.ArrayType(T.IntegerType())),
+                           T.StructField("_target", T.ArrayType(T.IntegerType())), T.StructField("_more", T.BooleanType())])
 
     def targets(batches):
-        cells, cell_groups, blo, bhi = boxes.value
+        """Cells to visit now; a row with many in reach has just its nearest ones at first, and ``_more``."""
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            X = np.column_stack([b.column(c).to_numpy(zero_copy_only=False) for c in zc]).astype("float64")
-            own = b.column("_group").to_numpy(zero_copy_only=False)
-            r2 = b.column("radius2").to_numpy(zero_copy_only=False)
-            gap = np.maximum(0.0, np.maximum(blo[None, :, :] - X[:, None, :], X[:, None, :] - bhi[None, :, :]))
-            md2 = (gap * gap).sum(axis=2)
-            reach = (md2 <= r2[:, None]) & (cell_groups[None, :] != own[:, None])
-            counts = reach.sum(axis=1)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype("int32"))
-            rr, cc = np.nonzero(reach)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(cells[cc].astype("int32"), type=pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [b.column(ROW_ID), b.column("radius2"), *[b.column(c) for c in zc], lists], schema=arrow_schema)
-
-    visits = (first.select(ROW_ID, "radius2", "_group", *zc).mapInArrow(targets, visit_schema)
-              .select(ROW_ID, "radius2", *zc, F.explode("_target").alias("_cell")))
+            X = np.column_stack([b[c].to_numpy(zero_copy_only=False) for c in zc]).astype("float64")
+            own, r2 = (b[c].to_numpy(zero_copy_only=False) for c in ("_group", "radius2"))
+            row, cell = shared.value.within(X, r2, own)
+            starts = np.searchsorted(row, np.arange(len(X) + 1))
+            seen = b["_seen"].to_pylist()
+            now, more = [], []
+            for i, old in enumerate(seen):
+                reach = cell[starts[i]:starts[i + 1]]
+                more.append(old is None and len(reach) > 2 * VISIT_FIRST)
+                now.append(reach[:VISIT_FIRST] if more[-1] else reach[~np.isin(reach, old)] if old else reach)
+            yield pa.record_batch([*[b[c] for c in names], b["_group"], b["_seen"], pa.array(now, pa.list_(pa.int32())),
+                                   pa.array(more, pa.bool_())], names=schema.names)
+
+    start = first.select(*names, "_group", F.lit(None).cast("array<int>").alias("_seen"))
+    visits = start.mapInArrow(targets, schema).persist()
+    found = _search_cells(visits.select(*names, F.explode("_target").alias("_cell")), pts, zc, k).persist()
+    # Outliers go on with the k-th distance that their nearest cells gave them.
+    best = (first.select(ROW_ID, F.explode("cand_d2").alias("d2")).join(visits.where("_more").select(ROW_ID), ROW_ID)
+            .unionByName(found.join(visits.where("_more").select(ROW_ID), ROW_ID).select(ROW_ID, "d2"))
+            .groupBy(ROW_ID).agg(F.get(F.sort_array(F.collect_list("d2")), F.lit(k - 1)).alias("_kth")))
+    rest = (visits.where("_more").join(best, ROW_ID)
+            .select(ROW_ID, F.least("radius2", "_kth").alias("radius2"), *zc, "_group", F.col("_target").alias("_seen"))
+            .mapInArrow(targets, schema))
+    return found.unionByName(_search_cells(rest.select(*names, F.explode("_target").alias("_cell")), pts, zc, k))
+
+
+def _search_cells(visits: DataFrame, pts: DataFrame, zc: list[str], k: int) -> DataFrame:
+    """The k nearest points of each visited cell within the visitor's ``radius2``."""
     visits = visits.persist()
-    if log.isEnabledFor(logging.DEBUG):
-        t0 = time.time()
-        log.debug("knn: %d cell visits in %.1fs", visits.count(), time.time() - t0)
     load = visits.groupBy("_cell").agg(F.count(F.lit(1)).alias("q"))
     chunks = load.select("_cell", F.greatest(F.lit(1), F.ceil(F.col("q") / MAX_QUERIES_PER_GROUP)).cast("int")
                          .alias("_chunks"))

@@ -63,13 +63,14 @@ def _values(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, float],
-                    by: Sequence[str] = (), with_count: bool = False) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group of ``by``.
+                    by: Sequence[str] = (), with_count: bool = False, interpolate: bool = True) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``by``.
 
     Returns one row per group that has non-null values, with one double column
     per entry of ``probs`` (name -> probability) and, if asked, ``n``. For n
     values sorted as x[0..n-1] and probability q, h = (n - 1) q and the result
-    is x[floor(h)] + (h - floor(h)) (x[floor(h) + 1] - x[floor(h)]).
+    is x[floor(h)] + (h - floor(h)) (x[floor(h) + 1] - x[floor(h)]). Without
+    ``interpolate`` it is the smallest value with at least n q values up to it.
 
     A step number that never falls as the value grows says where a value lies
     among the brackets. Rows are counted per step, and inside brackets per
@@ -107,6 +108,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
     ranks = {}
     for name in names:
         h = (F.col("n") - 1) * F.lit(float(probs[name]))
+        if not interpolate:  # the small allowance keeps 0.7 * 10 at rank 7
+            h = F.greatest(F.ceil(F.col("n") * F.lit(float(probs[name])) - F.lit(1e-9)) - 1, F.lit(0))
         ranks[name] = F.floor(h), F.least(F.floor(h) + 1, F.col("n") - 1), h - F.floor(h)
     wanted = reduce(or_, [(r >= F.col("_before")) & (r < F.col("_before") + F.col("_in"))
                           for low, high, _ in ranks.values() for r in (low, high)])
@@ -124,7 +127,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Mapping[str, floa
 
 
 def exact_quantiles_of_columns(df: DataFrame, cols: Sequence[str], probs: Mapping[str, float],
-                               with_count: bool = False) -> DataFrame:
+                               with_count: bool = False, interpolate: bool = True) -> DataFrame:
     """Exact quantiles of several columns: one row per column named ``column``.
 
     The columns are stacked into (column, value) pairs so one pass serves all.
@@ -133,7 +136,7 @@ def exact_quantiles_of_columns(df: DataFrame, cols: Sequence[str], probs: Mappin
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols
     ])).alias("s")).select("s.*")
-    return exact_quantiles(stacked, "value", probs, by=["column"], with_count=with_count)
+    return exact_quantiles(stacked, "value", probs, by=["column"], with_count=with_count, interpolate=interpolate)
 
 
 def quantile_scalars(df: DataFrame, cols: Sequence[str], q: float) -> dict[str, float | None]:

@@ -25,7 +25,7 @@ from ledgerlens.plans.scenarios import (
     SCENARIO_COLUMNS, fund_scenario_result, insurance_scenario_result, payment_scenario_result,
 )
 from ledgerlens.session import output_dir as default_output_dir
-from ledgerlens.sources import read_parquet, read_table, write_csv, write_parquet
+from ledgerlens.sources import read_parquet, read_table, stage_tables, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +83,48 @@ def claims_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return run_ingest(spark, data_dir, out, on_error="block").report
 
 
+def claims_ingest_warn(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       gate: str = "warn") -> DataFrame:
+    """Ingest behind a chosen gate, and tell per clean table what failed and what was written.
+
+    With failing checks, ``"warn"`` still writes all tables, ``"block"`` writes
+    none, and ``"raise"`` writes none and raises.
+    """
+    if gate not in ("warn", "block", "raise"):
+        raise ValueError(f"unknown gate {gate!r}")
+    out = output_dir or default_output_dir(spark, "claims_ingest")
+    result = run_ingest(spark, data_dir, out, on_error=gate)
+    findings = result.report.where("violations > 0").groupBy("table", "severity").count().collect()
+    found = {(r["table"], r["severity"]): r["count"] for r in findings}
+    rows = []
+    for table, clean in (("insurance_claims", "claims_clean"), ("claim_agents", "agents_clean"),
+                         ("service_vendors", "vendors_clean")):
+        path = result.written.get(clean)
+        rows.append((table, gate, found.get((table, "error"), 0), found.get((table, "warning"), 0), path is not None,
+                     read_parquet(spark, path).count() if path else 0))
+    return spark.createDataFrame(rows, "table string, gate string, failing_checks bigint, warnings bigint, "
+                                       "written boolean, rows_written bigint")
+
+
+def stage_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage agents, vendors and claims as named tables and profile every column of what was staged."""
+    out = output_dir or default_output_dir(spark, "staged")
+    staged = stage_tables({"agents": read_table(spark, data_dir, "claim_agents"),
+                           "vendors": read_table(spark, data_dir, "service_vendors"),
+                           "insurance_claims": read_table(spark, data_dir, "insurance_claims")}, out)
+    profiles = []
+    for name, df in staged.items():
+        cells = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.lit(i).alias("position"), F.col(c).cast("string").alias("value"))
+            for i, c in enumerate(df.columns, 1)])).alias("cell")).select("cell.*")
+        profiles.append(cells.groupBy("column", "position", "value").agg(F.count("*").alias("n"))
+                        .groupBy("column", "position").agg(
+                            F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+                            .alias("nulls"), F.count("value").alias("distinct_values"))
+                        .select(F.lit(name).alias("table"), "*"))
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
 # -- exploration --------------------------------------------------------------
 
 def exploration_sections(claims: DataFrame, agents: DataFrame) -> dict[str, DataFrame]:

@@ -84,11 +84,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str | None = None) -> dict[str, DataFrame]:
-    """Replace named catalog tables and return full scans of them."""
-    result = {}
+def stage_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace named catalog tables, stored under ``folder``, and return full scans of them."""
     for name, df in tables.items():
-        full = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").saveAsTable(full)
-        result[name] = spark.table(full)
-    return result
+        df.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
+    return {name: df.sparkSession.table(name) for name, df in tables.items()}

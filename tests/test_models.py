@@ -94,3 +94,17 @@ def test_isolation_forest_ranks_outliers(spark):
     assert out["iso_score"].between(0, 1).all()
     assert out.loc[out["key"].isin(pdf["key"][:10]), "iso_flag"].all()
     assert abs(out["iso_flag"].mean() - 0.05) < 0.01
+
+
+def test_knn_with_a_block_of_equal_points_and_far_outliers(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_QUERIES_PER_GROUP", 100)
+    rng = np.random.default_rng(8)
+    X = np.round(np.concatenate([np.zeros((250, 2)), rng.normal(size=(300, 2)), rng.normal(size=(12, 2)) * 500]), 2)
+    keys = [f"K{i * 37 % 562:04d}" for i in range(len(X))]
+    df = spark.createDataFrame(pd.DataFrame({"key": keys, "a": X[:, 0], "b": X[:, 1], "_rid": np.arange(len(X))}))
+    edges = knn_edges(df, "key", ["a", "b"], k=4, cell_size=12).toPandas().sort_values(["_rid", "rank"])
+    want = brute_knn(X, keys, 4)
+    for rid, grp in edges.groupby("_rid"):
+        assert [(keys[j], round(d, 9)) for j, d in zip(grp["nbr_rid"], grp["distance"])] \
+            == [(key, round(d, 9)) for key, d in want[rid]]
+    assert len(edges) == 4 * len(X)
