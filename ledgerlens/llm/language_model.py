@@ -15,7 +15,7 @@ from ledgerlens.sources.tables import read_table
 
 ORDER = 2
 PRIOR = 300.0  # strength of the shorter context, in observed words
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 END = np.uint64(0x5BD1E995C0FFEE11)
 
 
