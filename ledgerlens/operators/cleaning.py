@@ -112,9 +112,12 @@ def _empty_report(df: DataFrame) -> DataFrame:
         [], "table string, step string, column string, count bigint, value double")
 
 
-def clean_claims(raw: DataFrame) -> Cleaned:
+def clean_claims(raw: DataFrame, impute: Sequence[str] = CLAIM_NUMERIC_COLS) -> Cleaned:
     """Clean raw claims: dates, address, sensitive columns, cities, numeric medians.
 
+    Each median costs passes over the table, so callers that do not use every
+    numeric column can name the ones to ``impute``.
+
     Rows are neither removed nor merged: repeated rows and keys are kept for
     the uniqueness check to report.
     """
@@ -123,7 +126,9 @@ def clean_claims(raw: DataFrame) -> Cleaned:
     df = merge_address(df)
     df = drop_sensitive(df, ADDRESS_LINES + CLAIM_SENSITIVE_COLS)
     df = fill_unknown(df, CLAIM_CITY_COLS)
-    imputed = impute_median(df, CLAIM_NUMERIC_COLS, "insurance_claims")
+    if not impute:
+        return Cleaned(df, report)
+    imputed = impute_median(df, impute, "insurance_claims")
     return Cleaned(imputed.df, report.unionByName(imputed.report))
 
 

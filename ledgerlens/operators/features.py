@@ -84,13 +84,13 @@ def trailing_count(df: DataFrame, entity: str, ts: str, order: list, out: str,
     return ranked.withColumn(out, value.cast("bigint")).select(*df.columns, out)
 
 
-def claim_features(clean: DataFrame) -> DataFrame:
-    """Processing delay, claim-to-premium ratio and customer claim frequency."""
+def claim_features(clean: DataFrame, customer_counts: bool = True) -> DataFrame:
+    """Processing delay, claim-to-premium ratio and, unless not wanted, customer claim frequency (a join)."""
     df = clean.withColumns({
         "days_to_process": day_gap("loss_dt", "report_dt").cast("int"),
         "claim_to_premium_ratio": safe_ratio("claim_amount", "premium_amount"),
     })
-    return entity_frequency(df, "customer_id", "customer_claim_frequency")
+    return entity_frequency(df, "customer_id", "customer_claim_frequency") if customer_counts else df
 
 
 def payment_features(payments: DataFrame) -> DataFrame:

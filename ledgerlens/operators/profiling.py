@@ -195,8 +195,7 @@ def crosstab_share(df: DataFrame, row: str = "insurance_type", col: str = "incid
     counts = base.groupBy(row, col).agg(F.count(F.lit(1)).alias("cnt")).persist()
     rows = counts.groupBy(row).agg(F.sum("cnt").alias("total"))
     values = counts.select(col).distinct()
-    cells = (rows.withColumn("_one", F.lit(1))
-             .join(F.broadcast(values.withColumn("_one", F.lit(1))), "_one", "inner").drop("_one"))
+    cells = rows.crossJoin(values)  # every cell of the resulting table
     out = cells.join(counts, [row, col], "left")
     return out.select(row, col, (F.coalesce(F.col("cnt"), F.lit(0)) / F.col("total")).alias("share")).orderBy(row, col)
 

@@ -19,6 +19,7 @@ from ledgerlens.operators.neighbours import ROW_ID, knn as knn_op, lof_raw, with
 from ledgerlens.operators.scoring import model_flags
 from ledgerlens.plans.common import (
     CLAIM_KEY, clean_agent_table, clean_vendor_table, featured_claims, insurance_inputs, scored_claims, shortlist,
+    single_pass_claims,
 )
 from ledgerlens.sources import read_table
 
@@ -228,7 +229,7 @@ def insurance_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.crosstab_share(featured_claims(spark, data_dir, persist=False))
+    return profiling.crosstab_share(single_pass_claims(spark, data_dir))
 
 
 def agent_claim_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,15 +250,15 @@ def state_claim_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.mismatch_rate(featured_claims(spark, data_dir, persist=False))
+    return profiling.mismatch_rate(single_pass_claims(spark, data_dir))
 
 
 def temporal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.temporal_counts(featured_claims(spark, data_dir, persist=False))
+    return profiling.temporal_counts(single_pass_claims(spark, data_dir, ["incident_hour_of_the_day"]))
 
 
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.peak_periods(profiling.temporal_counts(featured_claims(spark, data_dir, persist=False)))
+    return profiling.peak_periods(profiling.temporal_counts(single_pass_claims(spark, data_dir, ["incident_hour_of_the_day"])))
 
 
 def risk_tier_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ own; within a query, intermediate frames are persisted where they are reused.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,12 @@ def featured_claims(spark: SparkSession, data_dir: str, persist: bool = True) ->
     return featured.persist() if persist else featured
 
 
+def single_pass_claims(spark: SparkSession, data_dir: str, impute: Sequence[str] = ()) -> DataFrame:
+    """Cleaned claims for a profile that reads few columns once: no cache, no customer counts, only named medians."""
+    c = cleaning.clean_claims(read_table(spark, data_dir, "insurance_claims"), impute)
+    return features.claim_features(c.df, customer_counts=False)
+
+
 def clean_agent_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_agents(read_table(spark, data_dir, "claim_agents")).df
 
