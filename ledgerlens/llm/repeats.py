@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,8 +172,9 @@ def _repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> Data
             .groupBy("_key", "_hash").agg(F.collect_set("part").alias("_parts")))
 
 
-def _same_document(docs: DataFrame, other: DataFrame, key: str):
-    return (docs[key] == other["_key"]) & (docs["_hash"] == other["_hash"])
+def _same_document(docs: DataFrame, other: DataFrame, key: str) -> Column:
+    """Join condition; null-safe, so that no join filters the texts and all can read one shuffle of them."""
+    return docs[key].eqNullSafe(other["_key"]) & docs["_hash"].eqNullSafe(other["_hash"])
 
 
 def cut_words(text: bytes, parts: list[dict], window: int) -> tuple[bytes, int]:
