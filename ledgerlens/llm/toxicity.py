@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -172,12 +173,18 @@ def train(examples: pd.DataFrame, seed: int = 7) -> Classifier:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> pd.DataFrame:
-    """At most ``TRAIN_DOCUMENTS`` labelled documents of each label, the ones with the smallest hash of their key."""
+    """At most ``TRAIN_DOCUMENTS`` labelled documents of each label, the ones with the smallest hash of their key.
+
+    They are chosen by key and length alone; only the texts of chosen ones move.
+    """
     known = labels.where("toxic in (0, 1)").groupBy(F.col(key).alias("_key")).agg(F.max("toxic").alias("toxic"))
-    rows = (docs.where(F.length("text") <= TRAIN_CHARACTERS).join(known, F.col(key) == F.col("_key"))
-            .select(F.xxhash64(F.col("_key").cast("string"), F.lit("train")).alias("order"), "text", "lang", "toxic"))
-    parts = [rows.where(F.col("toxic") == label).orderBy("order", "text").limit(TRAIN_DOCUMENTS) for label in (0, 1)]
-    return pd.concat([p.toPandas() for p in parts]).sort_values(["order", "text"], ignore_index=True)
+    short = F.length("text") <= TRAIN_CHARACTERS
+    usable = docs.where(short).select(F.col(key).alias("_key")).distinct().join(known, "_key").withColumn(
+        "order", F.xxhash64(F.col("_key").cast("string"), F.lit("train")))
+    chosen = reduce(DataFrame.unionByName, [
+        usable.where(F.col("toxic") == label).orderBy("order", "_key").limit(TRAIN_DOCUMENTS) for label in (0, 1)])
+    rows = docs.where(short).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("order", "text", "lang", "toxic")
+    return rows.toPandas().sort_values(["order", "text"], ignore_index=True)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier, text: str = "text", lang: str = "lang") -> DataFrame:
