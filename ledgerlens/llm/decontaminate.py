@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.words import ngram_hashes, split_words, whole_ngrams, word_hashes
+from ledgerlens.llm.words import ngram_hashes, small_batches, split_words, whole_ngrams, word_hashes
 from ledgerlens.sources.tables import read_table
 
 SEED_WORDS = 3
@@ -47,7 +47,7 @@ def _word_shares(docs: DataFrame, text: str, wanted: np.ndarray) -> np.ndarray:
     """Share of each wanted word (by hash, ascending) among all words of all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(wanted) + 1, dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes = word_hashes(split_words(batch["text"]))
             at = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
             found += np.bincount(np.where(wanted[at] == hashes, at, len(wanted)), minlength=len(wanted) + 1)
@@ -163,7 +163,7 @@ def find_copies(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: st
         seeds = _rare_seeds(words, known, _word_shares(docs, text, known)) if len(known) else {}
 
         def work(batches: Iterator[pa.RecordBatch], words=words, seeds=seeds) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 split = split_words(batch["text"])
                 found = list(_copies(word_hashes(split), split.bounds, words, seeds, least)) if seeds else []
                 if found:

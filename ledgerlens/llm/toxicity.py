@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.words import Words, split_words, word_hashes
+from ledgerlens.llm.words import Words, small_batches, split_words, word_hashes
 from ledgerlens.sources.tables import read_table
 
 WIDTHS = (1, 2, 3)
@@ -198,7 +198,7 @@ def score_toxicity(docs: DataFrame, model: Classifier, text: str = "text", lang:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.record_batch([*batch.columns, pa.array(shared.value.scores(batch[text]))], names=[*names, "toxicity"])
 
     scored = docs.mapInArrow(work, T.StructType([*docs.schema.fields, T.StructField("toxicity", T.DoubleType())]))

@@ -8,6 +8,7 @@ Python strings. A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,13 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that arrays with an entry per word stay small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """Find the words of every text; ``lower`` turns A-Z (only) into a-z."""
     if isinstance(texts, pa.ChunkedArray):
