@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.words import ngram_hashes, split_words, whole_ngrams, word_hashes
+from ledgerlens.llm.words import ngram_hashes, small_batches, split_words, whole_ngrams, word_hashes
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def _repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> Data
     key_fields = rows.schema.fields[:2]
 
     def find_runs(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             marks, starts = marked_runs(batch["text"], window)
             yield pa.record_batch([batch["_key"], batch["_hash"], pa.array(marks, pa.list_(pa.int64())),
                                    pa.array(starts, pa.list_(pa.int32()))], names=["_key", "_hash", "marks", "starts"])
@@ -107,38 +107,60 @@ def _repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> Data
     runs = rows.mapInArrow(find_runs, T.StructType(
         [*key_fields, T.StructField("marks", T.ArrayType(T.LongType())),
          T.StructField("starts", T.ArrayType(T.IntegerType()))])).where(F.size("marks") > 0).checkpoint()
-    shared = (runs.select("_key", F.explode("marks").alias("mark")).groupBy("mark")
-              .agg(F.min("_key").alias("low"), F.max("_key").alias("high"), F.count("*").alias("runs"))
-              .where("low < high").select("mark", (F.col("runs") > SPLIT_ABOVE).alias("crowded")))
+    # Copies of a text have equal neighbouring minimisers too; only different surroundings crowd a bucket.
+    around = F.transform("marks", lambda m, i: F.struct(m.alias("mark"), F.xxhash64(
+        F.get("marks", i - 1), F.get("marks", i + 1), F.get("starts", i + 1) - F.get("starts", i)).alias("around")))
+    shared = (runs.select("_key", F.explode(around).alias("x")).groupBy("x.mark", "x.around")
+              .agg(F.min("_key").alias("low"), F.max("_key").alias("high"))
+              .groupBy("mark").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("kinds"))
+              .where("low < high").select("mark", (F.col("kinds") > SPLIT_ABOVE).alias("crowded")))
     candidates = (runs.select("_key", "_hash", "starts", F.posexplode("marks").alias("i", "mark"))
                   .select("_key", "_hash", "mark", F.get("starts", F.col("i")).alias("start"),
                           F.get("starts", F.col("i") + 1).alias("end"))
                   .join(shared, "mark").groupBy("_key", "_hash")
                   .agg(F.collect_set(F.struct("mark", "start", "end", "crowded")).alias("_runs")))
 
-    def pack(batches):
+    def packed_runs(batch):
+        for i, (body, found) in enumerate(zip(batch[text].cast(pa.binary()), batch["_runs"])):
+            for run in _pack(body.as_py() or b"", found.as_py(), window):
+                yield i, *run
+
+    def place(batches):
+        """Where each packed string stands, by its digest."""
         for batch in batches:
-            for i, (body, found) in enumerate(zip(batch[text].cast(pa.binary()), batch["_runs"])):
-                packed = list(_pack(body.as_py() or b"", found.as_py(), window))
-                bucket, strings, start, end = zip(*packed)
-                yield pa.record_batch(
-                    [pa.array(bucket, pa.int64()), pa.array(strings, pa.binary()), pa.array([_digest(s) for s in strings]),
-                     batch["_key"].take(pa.array([i] * len(packed))), batch["_hash"].take(pa.array([i] * len(packed))),
-                     pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                    names=["bucket", "packed", "digest", "_key", "_hash", "start", "end"])
-
-    travelling = docs.join(candidates, _same_document(docs, candidates, key)).drop(
-        candidates["_key"]).drop(candidates["_hash"]).withColumnRenamed(key, "_key").mapInArrow(
-        pack, T.StructType([T.StructField("bucket", T.LongType()), T.StructField("packed", T.BinaryType()),
-                            T.StructField("digest", T.BinaryType()), *key_fields,
-                            T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-    distinct = (travelling.groupBy("bucket", "packed").agg(F.min("_key").alias("owner"))
-                .repartition("bucket").sortWithinPartitions("bucket"))
+            found = [(i, _digest(packed), start, end) for i, _, packed, start, end in packed_runs(batch)]
+            if found:
+                row, digest, start, end = zip(*found)
+                yield pa.record_batch([pa.array(digest), batch["_key"].take(pa.array(row)), batch["_hash"].take(pa.array(row)),
+                                       pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                                      names=["digest", "_key", "_hash", "start", "end"])
+
+    def merge(batches):
+        """The packed strings with their smallest keys; equal ones of a batch are merged before they travel."""
+        for batch in batches:
+            keys, owners = batch["_key"].to_pylist(), {}
+            for i, bucket, packed, _, _ in packed_runs(batch):
+                at = bucket, packed
+                owners[at] = min(owners.get(at, keys[i]), keys[i])
+            if owners:
+                bucket, packed = zip(*owners)
+                yield pa.record_batch([pa.array(bucket, pa.int64()), pa.array(packed, pa.binary()),
+                                       pa.array(owners.values(), batch["_key"].type)], names=["bucket", "packed", "owner"])
+
+    with_runs = docs.join(candidates, _same_document(docs, candidates, key)).drop(
+        candidates["_key"]).drop(candidates["_hash"]).withColumnRenamed(key, "_key")
+    places = with_runs.mapInArrow(place, T.StructType([
+        T.StructField("digest", T.BinaryType()), *key_fields, T.StructField("start", T.IntegerType()),
+        T.StructField("end", T.IntegerType())]))
+    distinct = with_runs.mapInArrow(merge, T.StructType([
+        T.StructField("bucket", T.LongType()), T.StructField("packed", T.BinaryType()),
+        T.StructField("owner", key_fields[0].dataType)])).repartition("bucket").sortWithinPartitions("bucket")
 
     def compare(batches):
-        bucket, strings = None, []
+        bucket, owners = None, {}
 
         def close():
+            strings = list(owners.items())
             earlier = _earlier_windows(strings, window) if len(strings) > 1 else [[] for _ in strings]
             return pa.record_batch([pa.array([_digest(s) for s, _ in strings], pa.binary()),
                                     pa.array([o for _, o in strings], owner_type),
@@ -148,16 +170,16 @@ def _repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> Data
         for batch in batches:
             owner_type = batch["owner"].type
             for b, s, o in zip(*(batch[c].to_pylist() for c in ("bucket", "packed", "owner"))):
-                if b != bucket and strings:
+                if b != bucket and owners:
                     ready.append(close())
-                    waiting += len(strings)
-                    strings = []
+                    waiting += len(owners)
+                    owners = {}
                     if waiting > 5000:
                         yield from pa.Table.from_batches(ready).combine_chunks().to_batches()
                         ready, waiting = [], 0
                 bucket = b
-                strings.append((s, o))
-        if strings:
+                owners[s] = min(owners.get(s, o), o)
+        if owners:
             ready.append(close())
         if ready:
             yield from pa.Table.from_batches(ready).combine_chunks().to_batches()
@@ -167,7 +189,7 @@ def _repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> Data
         T.StructField("earlier", T.ArrayType(T.IntegerType()))]))
     own = F.transform("earlier", lambda i: F.struct((F.col("start") + i).alias("from"), (F.col("start") + i + 1).alias("to")))
     whole = F.array(F.struct(F.col("start").alias("from"), F.col("end").alias("to")))
-    return (travelling.select("digest", "_key", "_hash", "start", "end").join(judged, "digest")
+    return (places.join(judged, "digest")
             .select("_key", "_hash", F.explode(F.when(F.col("_key") > F.col("owner"), whole).otherwise(own)).alias("part"))
             .groupBy("_key", "_hash").agg(F.collect_set("part").alias("_parts")))
 
@@ -203,9 +225,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     Neighbouring windows that share a minimiser travel together as one string to
     the minimiser's bucket, where sorting finds equal windows. Only strings
     whose minimiser occurs for several keys travel. Equal strings are merged
-    before they are shuffled, and runs of a minimiser that more than
-    ``SPLIT_ABOVE`` runs share are cut into single windows with a bucket each,
-    so neither many copies nor a very common passage fills one task.
+    before they are shuffled, and runs of a minimiser with more than
+    ``SPLIT_ABOVE`` different surroundings are cut into single windows with a
+    bucket each, so neither many copies nor a very common passage fills one task.
 
     A null text has no words and stays null. A row with a null key is left as it
     is and takes nothing from others. Rows that share a key never count as
@@ -219,7 +241,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     joined = hashed.join(found, _same_document(hashed, found, key), "left").select(*names, "_parts")
 
     def cut(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             count = np.diff(split_words(batch[text]).bounds)
             removed = np.zeros(len(count), dtype=np.int64)
             texts = batch[text].to_pylist() if batch["_parts"].null_count < len(batch) else None
