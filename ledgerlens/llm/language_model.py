@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.words import mix, ngram_hashes, split_words, whole_ngrams, word_hashes
+from ledgerlens.llm.words import mix, ngram_hashes, small_batches, split_words, whole_ngrams, word_hashes
 from ledgerlens.sources.tables import read_table
 
 ORDER = 2
@@ -99,6 +100,19 @@ class Automaton:
         return total
 
 
+def token_totals(texts: DataFrame) -> np.ndarray:
+    """Of the column ``text``: all tokens, distinct ones, and those that occur once and twice."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            tokens = Tokens.of(batch["text"], 1)
+            yield pa.record_batch([pa.array(tokens.keys[0].view(np.int64)), pa.array(np.bincount(tokens.at[0]))],
+                                  names=["token", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    totals = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    return np.array([t or 0 for t in totals], dtype=np.int64)
+
+
 def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text",
                     order: int = ORDER, prior: float = PRIOR) -> DataFrame:
     """Per document: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -113,7 +127,8 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
     counts to as many hash ranges, where counts are added up and sent back, so
     every block gets just the part of the automaton that its own texts can
     reach. A frequent n-gram is sent once per block. N-grams travel as packed
-    columns, one row per block and range.
+    columns, one row per block and range that share any, so there are never more
+    rows than distinct n-grams in the blocks.
 
     A null text has the end mark only. Rows with null or repeated keys are
     scored like others. If nothing is learned from, all scores are 0.
@@ -122,6 +137,7 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
                        F.coalesce(learn_from, F.lit(False)).alias("learn"))
     blocks = int((rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // BLOCK_BYTES) + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int")).repartition("block")
+    totals = token_totals(docs.where(learn_from).select(F.col(text).alias("text")))
 
     def count(table: pa.Table) -> pa.Table:
         tokens = Tokens.of(table["text"], order)
@@ -129,9 +145,10 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
         block, out = table["block"][0].as_py(), []
         for n, (keys, at) in enumerate(zip(tokens.keys, tokens.at), 1):
             seen = np.bincount(at[at >= 0], weights=learn[at >= 0], minlength=len(keys))
-            cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
-            out += [(r, block, n, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(seen[a:b]))
-                    for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
+            places = (keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+            first = np.flatnonzero(np.diff(places, prepend=~places[:1]))
+            out += [(int(places[a]), block, n, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(seen[a:b]))
+                    for a, b in zip(first, [*first[1:], len(keys)])]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
             pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=["range", "block", "n", "keys", "counts"])
 
@@ -141,20 +158,16 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, weights=counts).astype(np.int64)
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        stats = [int(total.sum()), int((total > 0).sum()), int((total == 1).sum()), int((total == 2).sum())]
         return pa.Table.from_arrays(
             [table["range"], table["block"], table["n"],
-             pa.array([_planes(total[p]) for p in np.split(place, cuts)], pa.binary()),
-             pa.array([stats] * len(table), pa.list_(pa.int64()))], names=["range", "block", "n", "counts", "stats"])
+             pa.array([_planes(total[p]) for p in np.split(place, cuts)], pa.binary())],
+            names=["range", "block", "n", "counts"])
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         tokens = Tokens.of(texts["text"], order)
-        parts: list[list] = [[] for _ in range(order)]
-        totals = np.zeros(4, dtype=np.int64)
+        parts = [[np.empty(0, np.uint64)] for _ in range(order)]
         for part in sorted(found.to_pylist(), key=lambda r: r["range"]):
             parts[part["n"] - 1].append(_numbers(part["counts"]))
-            if part["n"] == 1:
-                totals += part["stats"]
         counts = [np.concatenate(p).astype(np.float64) for p in parts]
         automaton = Automaton.of(tokens, counts, totals, prior)
         own = counts[0][tokens.at[0]]
@@ -167,8 +180,7 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
             names=["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     counted = rows.groupBy("block").applyInArrow(count, "range int, block int, n int, keys binary, counts binary")
-    added = counted.groupBy("range", "n").applyInArrow(
-        add_up, "range int, block int, n int, counts binary, stats array<bigint>")
+    added = counted.groupBy("range", "n").applyInArrow(add_up, "range int, block int, n int, counts binary")
     result = T.StructType([rows.schema["key"], *T.StructType.fromDDL(
         "n_tokens long, n_known long, train_tokens long, base_score double, score double").fields])
     return (rows.groupBy("block").cogroup(added.groupBy("block")).applyInArrow(score, result)
