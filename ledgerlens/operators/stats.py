@@ -45,7 +45,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
 
 
 def beside(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put the columns of two one-row aggregates side by side."""
+    """Add the columns of the one-row aggregate ``b`` to every row of ``a``."""
     return a.crossJoin(F.broadcast(b))
 
 

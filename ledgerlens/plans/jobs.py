@@ -1,9 +1,9 @@
 """Multi-stage jobs that write their outputs: ingest, explore, score, publish.
 
 Each stage reads the previous stage's written Parquet, so a stage can be rerun
-on its own and a rerun after a stop overwrites the same outputs. When no output
-folder is given, a fresh one under the session's shared output folder is used
-(see ``ledgerlens.session.output_dir``).
+on its own. Outputs that exist are never replaced: a rerun needs a new output
+folder. When none is given, a fresh one under the session's shared output folder
+is used (see ``ledgerlens.session.output_dir``).
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,20 +73,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with ``df`` as Snappy-compressed Parquet."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    """Write ``df`` as Snappy-compressed Parquet to a new folder; one that exists is an error and stays as it is."""
+    df.write.option("compression", "snappy").parquet(path)
     return path
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write a headed CSV report. ``single_file`` is for bounded report tables only."""
+    """Write a headed CSV report to a new folder. ``single_file`` is for bounded report tables only."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.option("header", True).option("escape", '"').csv(path)
     return path
 
 
 def stage_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace named catalog tables, stored under ``folder``, and return full scans of them."""
+    """Replace named catalog tables, stored in new folders under ``folder``, and return full scans of them."""
     for name, df in tables.items():
-        df.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
+        df.write.mode("overwrite").option("path", f"{folder}/{name}-{uuid.uuid4().hex[:12]}").saveAsTable(name)
     return {name: df.sparkSession.table(name) for name, df in tables.items()}
