@@ -2,7 +2,10 @@
 
 A window of ``WINDOW`` words is an anchor if, among the hashes of its inner word
 pairs, the smallest is the first or the last. Whether a window is chosen depends
-on its own words alone, so an edit only changes anchors that it touches.
+on its own words alone, so an edit only changes anchors that it touches. From
+``WINDOW + 3`` words on, every text has such a window. Texts under ``SHORT``
+words have each of their words as an anchor too, and are compared with each
+other by these.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 6
+SHORT = 2 * WINDOW
 ANCHORS = 64
 PLACE_BITS = 24
 
@@ -29,15 +33,16 @@ def _anchors(pairs: Column) -> Column:
     def anchor(first: Column, i: Column) -> Column:
         last = F.get(pairs, i + (inner - 1))
         rest = F.least(*[F.get(pairs, i + k) for k in range(1, inner - 1)])
-        return F.when(F.least(first, last) <= rest, _anchor(F.xxhash64(first, F.get(pairs, i + inner // 2), last), i))
+        return F.when(F.least(first, last) <= rest, _anchor(F.xxhash64(first, F.get(pairs, i + inner // 2), last), i, 0))
 
     starts = F.slice(pairs, 1, F.greatest(F.size(pairs) - (inner - 1), F.lit(0)))
     return F.array_compact(F.transform(starts, anchor))
 
 
-def _anchor(mark: Column, at: Column) -> Column:
-    """Upper 40 bits: hash of the words; lower 24 bits: word position (modulo 2^24)."""
-    return mark.bitwiseAND(F.lit(-(1 << PLACE_BITS))).bitwiseOR((at.bitwiseAND((1 << PLACE_BITS) - 1)).cast("long"))
+def _anchor(mark: Column, at: Column, word: int) -> Column:
+    """Upper 39 bits: hash of the words; then 1 for a single word; lower 24 bits: word position (modulo 2^24)."""
+    return mark.bitwiseAND(F.lit(-(2 << PLACE_BITS))).bitwiseOR(
+        (at.bitwiseAND((1 << PLACE_BITS) - 1)).cast("long").bitwiseOR(F.lit(word << PLACE_BITS)))
 
 
 def _mark(anchor: Column) -> Column:
@@ -49,15 +54,14 @@ def fingerprint(text: Column) -> Column:
 
     The last six digits of an anchor tell its word position. Keeping the
     smallest hashes samples alike from any two texts, so their fingerprints can
-    be compared. Texts under ``WINDOW`` words use each word as an anchor. A null
-    text or one without words has the empty fingerprint, and equal texts have
-    equal fingerprints.
+    be compared. Only a null text or one without words has the empty
+    fingerprint, and equal texts have equal fingerprints.
     """
     def of_words(words: Column) -> Column:
         pairs = F.transform(words, lambda h, i: F.xxhash64(h, F.get(words, i + 1)))
-        marks = F.when(F.size(words) >= WINDOW,
-                       let(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))), _anchors)).otherwise(
-            F.transform(words, _anchor))
+        single = F.slice(words, 1, F.when(F.size(words) < SHORT, SHORT).otherwise(0))
+        marks = F.concat(let(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))), _anchors),
+                         F.transform(single, lambda h, i: _anchor(h, i, 1)))
         return let(F.sort_array(marks), lambda s: F.slice(F.filter(
             s, lambda x, i: (i == 0) | (_mark(x) != _mark(F.get(s, i - 1)))), 1, ANCHORS))
 
@@ -78,13 +82,20 @@ def likeness(a: Column, b: Column) -> Column:
 
     Of the smallest hashes in either fingerprint, those found in both count if
     their shift between the texts lies near the usual (median) shift; stray
-    matches further off than a quarter of the text do not. Equal fingerprints,
-    two empty ones included, give 1; an empty and another one give 0.
+    matches further off than a quarter of the text do not. Two texts under
+    ``SHORT`` words are compared by their words, all others by their windows.
+    Equal fingerprints, two empty ones included, give 1; an empty and another
+    one give 0.
     """
+    def has_words(places: Column) -> Column:
+        return F.exists(F.map_keys(places), lambda k: k.bitwiseAND(1) == 1)
+
     def compare(both: Column) -> Column:
         left, right = both["left"], both["right"]
         sampled = (F.size(left) >= ANCHORS) | (F.size(right) >= ANCHORS)
-        marks = F.slice(F.sort_array(F.array_union(F.map_keys(left), F.map_keys(right))), 1,
+        known = let((has_words(left) & has_words(right)).cast("long"), lambda word: F.filter(
+            F.array_union(F.map_keys(left), F.map_keys(right)), lambda k: k.bitwiseAND(1) == word))
+        marks = F.slice(F.sort_array(known), 1,
                         F.when(sampled, ANCHORS).otherwise(2 * ANCHORS))
         stray = 8 + F.greatest(F.array_max(F.map_values(left)), F.array_max(F.map_values(right))) / 4
         return let(F.struct(marks.alias("marks"), stray.alias("stray")), lambda x: let(

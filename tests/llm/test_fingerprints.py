@@ -32,3 +32,17 @@ def test_an_edit_changes_only_anchors_near_it(spark):
     a, b = (set(r.f.split()) for r in spark.createDataFrame(
         [(" ".join(w),) for w in (words, changed)], "t string").select(fingerprint(F.col("t")).alias("f")).collect())
     assert all(24 <= int(x[-6:], 16) <= 31 for x in a ^ b) and len(a & b) > 10
+
+
+def test_short_texts_have_anchors_and_keep_them_under_edits(spark):
+    texts = [["w%d_%d" % (k, i) for i in range(n)] for n in (5, 6, 7, 8, 9, 11) for k in range(40)]
+    rows = [(len(w), " ".join(w), " ".join([*w[:-1], "edit"]), " ".join([*w, "more"]), " ".join("u" + x for x in w))
+            for w in texts]
+    a, b, c, d = (fingerprint(F.col(x)) for x in "abcd")
+    got = spark.createDataFrame(rows, "n int, a string, b string, c string, d string").select(
+        "n", a.alias("print"), likeness(a, b).alias("edited"), likeness(a, c).alias("longer"),
+        likeness(a, d).alias("other"), likeness(a, fingerprint(F.lit(None).cast("string"))).alias("missing")).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        assert r.print and (r.other, r.missing) == (0, 0), r
+        assert abs(r.edited - (r.n - 1) / (r.n + 1)) < 1e-9 and r.longer > 0, r
