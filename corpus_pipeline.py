@@ -19,8 +19,7 @@ from ledgerlens.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a classifier, trained on the labelled ones, finds toxic for their language."""
-    labels = read_table(spark, sf_dir, "labels")
-    model = toxicity.train(toxicity.training_rows(docs, labels))
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, model).where(~F.col("is_toxic")).select(*docs.columns)
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,9 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 DIMENSIONS = 8
 TRAIN_DOCUMENTS = 3000   # at most so many of each label
-TRAIN_CHARACTERS = 20_000  # longer texts are not trained on, but scored like all others
+TRAIN_CHARACTERS = 20_000  # longer texts are not trained on, but set thresholds and are scored like all others
+LEAST_TOXIC = 20         # toxic documents, not trained on, that a language needs for a threshold of its own
+BINS = 50                # score classes in each unit of log-odds
 LEAST_DOCUMENTS = 3      # training documents that a word needs for an embedding of its own
 EPOCHS = 6
 BLOCK_WORDS = 1 << 17
@@ -119,29 +121,32 @@ def _learn(model: Classifier, ids: np.ndarray, bounds: np.ndarray, labels: np.nd
     model.embeddings = table
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the best F1; in the middle of the gap between the scores around it."""
-    order = np.argsort(-scores, kind="stable")
-    scores, hits = scores[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(scores) + 1) + max(1, labels.sum()))
-    f1[:-1][scores[:-1] == scores[1:]] = -1
-    at = int(f1.argmax())
-    return float((scores[at] + (scores[at + 1] if at + 1 < len(scores) else 0)) / 2)
+def best_threshold(counts: pd.DataFrame) -> float:
+    """The log-odds with the best F1 as threshold; in the middle of the gap between the scores around it.
+
+    ``counts`` has the documents of each ``bin`` of scores and label ``toxic``:
+    ``n`` in all, ``free`` without those trained on. Only the free ones tell how
+    scores spread; they are weighted so that each label has its share of all.
+    """
+    sums = counts.groupby("toxic")[["n", "free"]].sum()
+    weight = counts["free"] * counts["toxic"].map(sums["n"] / sums["free"].clip(lower=1))
+    found = weight.groupby([counts["bin"], counts["toxic"]]).sum().unstack(fill_value=0).reindex(columns=[0, 1], fill_value=0)
+    found = found[found.sum(axis=1) > 0].sort_index(ascending=False)
+    f1 = 2 * found[1].cumsum() / (found.sum(axis=1).cumsum() + found[1].sum())
+    at = int(f1.to_numpy().argmax())
+    below = found.index[at + 1] if at + 1 < len(found) else found.index[at] - 2
+    return float(found.index[at] + below + 1) / 2 / BINS
 
 
 def train(examples: pd.DataFrame, seed: int = 7) -> Classifier:
-    """Fit to rows of ``text``, ``lang`` and ``toxic`` (0 or 1), of which every fifth sets the thresholds.
+    """Fit to rows of ``text`` and ``toxic`` (0 or 1); :func:`set_thresholds` then finds the thresholds.
 
-    The output is shifted so that 0.5 is the best threshold over all held-back
-    rows. A language with at least 20 toxic ones among them gets a threshold of
-    its own; the others use 0.5. With rows of one label only, every text scores
-    that label's share.
+    With rows of one label only, every text scores that label's share.
     """
     labels = examples["toxic"].to_numpy(dtype=np.float64)
     words = split_words(pa.array(examples["text"], pa.string()), lower=True)
     hashes = word_hashes(words)
-    held = np.arange(len(labels)) % 5 == 4
-    if not 0 < labels[~held].sum() < (~held).sum():
+    if not 0 < labels.sum() < len(labels):
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return Classifier(np.empty(0, np.uint64), np.zeros((1, DIMENSIONS), np.float32),
                           {w: np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS},
@@ -154,54 +159,99 @@ def train(examples: pd.DataFrame, seed: int = 7) -> Classifier:
         return values[np.repeat(words.bounds[rows], sizes) + inner], np.concatenate([[0], np.cumsum(sizes)])
 
     random = np.random.default_rng(seed)
-    rows = np.flatnonzero(~held)
+    rows = np.arange(len(labels))
     model = _untrained(*part(rows, hashes), labels[rows], random)
     ids = model.words_of(words)
     for epoch in range(EPOCHS):
         random.shuffle(rows)
         for batch in np.array_split(rows, max(1, len(rows) // 64)):
             _learn(model, *part(batch, ids), labels[batch], 0.5 / (1 + epoch))
-    if labels[held].any():
-        scores = model.scores(pa.array(examples["text"][held], pa.string()))
-        middle = np.clip(best_threshold(scores, labels[held]), 1e-6, 1 - 1e-6)
-        model.offset -= float(np.log(middle / (1 - middle)))
-        scores = model.scores(pa.array(examples["text"][held], pa.string()))
-        for lang, at in pd.Series(np.arange(held.sum())).groupby(examples["lang"][held].to_numpy()):
-            if labels[held][at].sum() >= 20:
-                model.thresholds[lang] = best_threshold(scores[at], labels[held][at])
     return model
 
 
+def _order(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"), F.lit("train"))
+
+
+def _trainable(key: str) -> Column:
+    """Short texts, without a fifth of all keys that is kept for the thresholds."""
+    kept = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("thresholds")), F.lit(5)) == 0
+    return F.coalesce((F.length("text") <= TRAIN_CHARACTERS) & ~kept, F.lit(False))
+
+
+def _known(labels: DataFrame, key: str) -> DataFrame:
+    return labels.where("toxic in (0, 1)").groupBy(F.col(key).alias("_key")).agg(F.max("toxic").alias("toxic"))
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> pd.DataFrame:
     """At most ``TRAIN_DOCUMENTS`` labelled documents of each label, the ones with the smallest hash of their key.
 
     They are chosen by key and length alone; only the texts of chosen ones move.
     """
-    known = labels.where("toxic in (0, 1)").groupBy(F.col(key).alias("_key")).agg(F.max("toxic").alias("toxic"))
-    short = F.length("text") <= TRAIN_CHARACTERS
-    usable = docs.where(short).select(F.col(key).alias("_key")).distinct().join(known, "_key").withColumn(
-        "order", F.xxhash64(F.col("_key").cast("string"), F.lit("train")))
+    usable = docs.where(_trainable(key)).select(F.col(key).alias("_key")).distinct().join(
+        _known(labels, key), "_key").withColumn("order", _order("_key"))
     chosen = reduce(DataFrame.unionByName, [
         usable.where(F.col("toxic") == label).orderBy("order", "_key").limit(TRAIN_DOCUMENTS) for label in (0, 1)])
-    rows = docs.where(short).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("order", "text", "lang", "toxic")
+    rows = docs.where(_trainable(key)).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("order", "text", "lang", "toxic")
     return rows.toPandas().sort_values(["order", "text"], ignore_index=True)
 
 
-def score_toxicity(docs: DataFrame, model: Classifier, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Add ``toxicity`` (0 to 1, from the text alone) and ``is_toxic`` (at the threshold of the document's language).
+def set_thresholds(model: Classifier, docs: DataFrame, labels: DataFrame, rows: pd.DataFrame, key: str = "doc_id") -> None:
+    """Set the thresholds from all labelled documents that ``model`` was not trained on (``rows`` are the others).
 
-    Null texts count as empty. A null or unknown language uses the threshold
-    0.5. Columns with the names of the added ones are replaced.
+    The output is shifted so that 0.5 is the best threshold over all languages.
+    A language with ``LEAST_TOXIC`` toxic documents gets a threshold of its own.
+    Texts are scored where they lie; only counts by language, label and score
+    reach the driver.
     """
-    docs = docs.drop("toxicity", "is_toxic")
-    names = docs.columns
+    if not len(model.vocabulary):
+        return
+    last = {int(label): int(order) for label, order in rows.groupby("toxic")["order"].max().items()}
+    scored = _with_scores(docs.select(F.col(key).alias("_key"), "text", "lang", _trainable(key).alias("trainable")),
+                          model, "text", ["_key", "lang", "trainable"])
+    odds = F.log(F.greatest("toxicity", F.lit(1e-18))) - F.log(F.greatest(1 - F.col("toxicity"), F.lit(1e-18)))
+    trained = F.col("trainable") & (_order("_key") <= F.when(F.col("toxic") == 1, last[1]).otherwise(last[0]))
+    counts = scored.join(_known(labels, key), "_key").groupBy(
+        "lang", F.col("toxic").cast("int").alias("toxic"), F.floor(odds * BINS).alias("bin")).agg(
+        F.count("*").alias("n"), F.count_if(~trained).alias("free")).toPandas()
+    toxic = counts[counts["toxic"] == 1]
+    if not toxic["free"].sum():
+        return
+    middle = best_threshold(counts)
+    model.offset -= middle
+    enough = toxic.groupby("lang")["free"].sum() >= LEAST_TOXIC
+    model.thresholds = {lang: float(1 / (1 + np.exp(middle - best_threshold(counts[counts["lang"] == lang]))))
+                        for lang in enough.index[enough]}
+
+
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Classifier:
+    """A classifier trained on a bounded sample of the labelled documents, with thresholds from all others."""
+    rows = training_rows(docs, labels, key)
+    model = train(rows)
+    set_thresholds(model, docs, labels, rows, key)
+    return model
+
+
+def _with_scores(docs: DataFrame, model: Classifier, text: str, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` and ``toxicity``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.record_batch([*batch.columns, pa.array(shared.value.scores(batch[text]))], names=[*names, "toxicity"])
+            yield pa.record_batch([*batch.select(kept).columns, pa.array(shared.value.scores(batch[text]))],
+                                  names=[*kept, "toxicity"])
+
+    return docs.mapInArrow(work, T.StructType([*(docs.schema[k] for k in kept), T.StructField("toxicity", T.DoubleType())]))
+
+
+def score_toxicity(docs: DataFrame, model: Classifier, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Add ``toxicity`` (0 to 1, from the text alone) and ``is_toxic`` (at the threshold of the document's language).
 
-    scored = docs.mapInArrow(work, T.StructType([*docs.schema.fields, T.StructField("toxicity", T.DoubleType())]))
+    Null texts count as empty. A null or unknown language uses the threshold
+    0.5. Columns with the names of the added ones are replaced.
+    """
+    docs = docs.drop("toxicity", "is_toxic")
+    scored = _with_scores(docs, model, text, docs.columns)
     threshold = F.lit(0.5)
     for name, value in model.thresholds.items():
         threshold = F.when(F.col(lang) == name, F.lit(value)).otherwise(threshold)
@@ -212,7 +262,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document by a classifier that never saw the labels of every fifth one."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    model = train(training_rows(docs.where(~held_out), read_table(spark, data_dir, "labels")))
+    model = fit(docs.where(~held_out), read_table(spark, data_dir, "labels"))
     return score_toxicity(docs.select("doc_id", "text", "lang"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "is_toxic")

@@ -48,3 +48,34 @@ def test_one_label_only():
     rows = invented(40, 5)
     assert toxicity.train(rows[rows.toxic == 0].reset_index(drop=True)).scores(pa.array(["x", None])).max() < 0.1
     assert len(toxicity.train(rows[:0]).scores(pa.array(["x"]))) == 1
+
+
+def test_thresholds_follow_all_labelled_documents(spark, monkeypatch):
+    """Invented texts: clean ones outnumber toxic ones, and a tenth of them quotes an insult too."""
+    monkeypatch.setattr(toxicity, "TRAIN_DOCUMENTS", 90)
+    monkeypatch.setattr(toxicity, "TRAIN_CHARACTERS", 600)
+    rng = random.Random(6)
+    rows = []
+    for i in range(3000):
+        toxic = int(i % 15 == 0)
+        words = ["w%d" % rng.randrange(300) for _ in range(rng.choice([20, 60, 400]))]
+        if toxic or i % 10 == 1:
+            words.insert(rng.randrange(len(words)), "insult0" if toxic and i % 2 else "insult1")
+        rows.append((i, " ".join(words), ["en", "de"][i % 4 // 2], toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert set(model.thresholds) == {"en", "de"}
+    got = toxicity.score_toxicity(docs, model).toPandas()
+
+    def f1(found):
+        return 2 * (found & (got.toxic == 1)).sum() / (found.sum() + got.toxic.sum())
+
+    best = max(f1(got.toxicity >= t) for t in np.quantile(got.toxicity, np.linspace(0, 1, 400)))
+    assert f1(got.toxicity >= 0.5) > best - 0.05 and f1(got.is_toxic) > best - 0.05
+
+
+def test_threshold_uses_the_share_of_each_label():
+    counts = pd.DataFrame([(0, 0, 900, 90), (10, 0, 100, 10), (10, 1, 20, 20), (20, 1, 30, 30)],
+                          columns=["bin", "toxic", "n", "free"])
+    assert toxicity.best_threshold(counts) == 15.5 / toxicity.BINS
+    assert toxicity.best_threshold(counts.assign(n=counts.free)) == 5.5 / toxicity.BINS
