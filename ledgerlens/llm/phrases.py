@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import Words, mix, ngram_hashes, small_batches, split_words, word_hashes
+from ledgerlens.llm.words import Words, bounded_batches, mix, ngram_hashes, split_words, word_hashes
 from ledgerlens.operators.stats import join_small
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.tables import read_table
@@ -60,7 +60,7 @@ def _count(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _word_counts(rows: DataFrame, min_count: int) -> DataFrame:
     """Frequent words (``lang``, ``word``), frequent pairs (``pair``) and all words of a language (``lang`` alone)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2000):
+        for batch in bounded_batches(batches, "text"):
             pieces = Pieces(batch["text"], batch["lang_hash"].to_numpy().view(np.uint64))
             langs = batch["lang"].dictionary_encode()
             lang = langs.indices.to_numpy().astype(np.int64)[pieces.text]
@@ -106,7 +106,7 @@ def _longest_sequences(rows: DataFrame, frequent: np.ndarray, longest: int) -> D
     table = rows.sparkSession.sparkContext.broadcast(frequent)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2000):
+        for batch in bounded_batches(batches, "text"):
             pieces = Pieces(batch["text"], batch["lang_hash"].to_numpy().view(np.uint64))
             place = (pieces.pairs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             goes_on = pieces.goes_on & (table.value[place >> 6] >> (place & 63) & 1).astype(bool)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
-HASH_BLOCK_BYTES = 4 << 20
+HASH_BLOCK_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
@@ -52,6 +52,18 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterat
             yield batch.slice(at, rows)
 
 
+def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in a text column; a longer text is a batch of its own."""
+    for batch in batches:
+        upto = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            limit = size + (upto[at - 1] if at else 0)
+            stop = max(at + 1, int(np.searchsorted(upto, limit, side="right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """Find the words of every text; ``lower`` turns A-Z (only) into a-z."""
     if isinstance(texts, pa.ChunkedArray):
