@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,10 +15,11 @@ from pyspark.sql import types as T
 from ledgerlens.llm.words import mix, ngram_hashes, small_batches, split_words, whole_ngrams, word_hashes
 from ledgerlens.sources.tables import read_table
 
-ORDER = 2
+ORDER = 3
 PRIOR = 300.0  # strength of the shorter context, in observed words
 BLOCK_BYTES = 6 << 20
 END = np.uint64(0x5BD1E995C0FFEE11)
+SPARE_BITS = 18  # an n-gram of several words shares its number with another one in at most 1 of 2^18 cases
 
 
 @dataclass
@@ -29,14 +31,18 @@ class Tokens:
     at: list[np.ndarray]        # by order and token: place in keys of the n-gram that ends with the token, or -1
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray, order: int) -> Tokens:
+    def of(cls, texts: pa.Array | pa.ChunkedArray, order: int, bits: int = 64) -> Tokens:
+        """``bits`` is the length of the numbers that stand for n-grams of several words."""
         words = split_words(texts, lower=True)
         hashes = np.insert(word_hashes(words), words.bounds[1:], END)
         bounds = words.bounds + np.arange(len(words.bounds))
         keys, at = [], []
         for n in range(1, order + 1):
             start = np.flatnonzero(whole_ngrams(bounds, n))
-            known, place = np.unique(mix(ngram_hashes(hashes, n)[start] ^ np.uint64(n)), return_inverse=True)
+            numbers = mix(ngram_hashes(hashes, n)[start] ^ np.uint64(n))
+            if n > 1:
+                numbers &= ~np.uint64((1 << (64 - bits)) - 1)
+            known, place = np.unique(numbers, return_inverse=True)
             keys.append(known)
             at.append(np.full(len(hashes), -1))
             at[-1][start + n - 1] = place
@@ -44,12 +50,12 @@ class Tokens:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes of numbers ordered by significance, so that the shuffle's compression finds the zeros."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers in few bytes: those of equal significance stand together, where compression finds the zeros."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 @dataclass
@@ -128,7 +134,9 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
     every block gets just the part of the automaton that its own texts can
     reach. A frequent n-gram is sent once per block. N-grams travel as packed
     columns, one row per block and range that share any, so there are never more
-    rows than distinct n-grams in the blocks.
+    rows than distinct n-grams in the blocks. N-grams are told apart by numbers
+    that get longer with the input: always exactly for single words, and but for
+    one in ``2^SPARE_BITS`` for longer ones.
 
     A null text has the end mark only. Rows with null or repeated keys are
     scored like others. If nothing is learned from, all scores are 0.
@@ -136,11 +144,12 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"),
                        F.coalesce(learn_from, F.lit(False)).alias("learn"))
     blocks = int((rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // BLOCK_BYTES) + 1
+    bits = min(64, (blocks * BLOCK_BYTES).bit_length() + SPARE_BITS)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int")).repartition("block")
     totals = token_totals(docs.where(learn_from).select(F.col(text).alias("text")))
 
     def count(table: pa.Table) -> pa.Table:
-        tokens = Tokens.of(table["text"], order)
+        tokens = Tokens.of(table["text"], order, bits)
         learn = np.repeat(table["learn"].to_numpy().astype(np.float64), np.diff(tokens.bounds))
         block, out = table["block"][0].as_py(), []
         for n, (keys, at) in enumerate(zip(tokens.keys, tokens.at), 1):
@@ -164,7 +173,7 @@ def score_documents(docs: DataFrame, learn_from: Column, key: str = "doc_id", te
             names=["range", "block", "n", "counts"])
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        tokens = Tokens.of(texts["text"], order)
+        tokens = Tokens.of(texts["text"], order, bits)
         parts = [[np.empty(0, np.uint64)] for _ in range(order)]
         for part in sorted(found.to_pylist(), key=lambda r: r["range"]):
             parts[part["n"] - 1].append(_numbers(part["counts"]))
