@@ -2,9 +2,9 @@
 
 The search is exact and never forms all pairs:
 
-1. A bounded sample of points gives k-d splits; every point gets a cell from a
-   nested native ``CASE WHEN`` expression.
-2. Within each cell, blocked NumPy distances give every point k candidates and
+1. A split tree puts every point into a cell of nearby points, see
+   :mod:`ledgerlens.operators.cells`.
+2. Within each group of cells, blocked NumPy distances give every point k candidates and
    so an upper bound on its k-th distance (infinite when the cell is too small).
 3. Each point is sent only to the other cells whose bounding box lies within
    that bound; a target cell with many visitors is split into chunks so no
@@ -20,17 +20,16 @@ distances stay equal and ties break on the neighbour key as documented.
 from __future__ import annotations
 
 import logging
-import math
 import time
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.cells import CellTree, columns_of, fit_cells
 from ledgerlens.operators.detectors import finish_model_scores
 from ledgerlens.operators.stats import impute_and_standardize, row_numbers
 from ledgerlens.session import ensure_checkpoint_dir
@@ -38,7 +37,6 @@ from ledgerlens.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 ROW_ID = "_rid"
-SAMPLE_POINTS = 50_000
 CELL_SIZE = 2_048
 GROUP_LIFT = 2
 MAX_QUERIES_PER_GROUP = 8_192
@@ -54,71 +52,6 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-# -- k-d cells ---------------------------------------------------------------
-
-def build_splits(sample: np.ndarray, depth: int):
-    """Median splits on the widest dimension; returns a nested split tree."""
-    counter = [0]
-
-    def grow(points: np.ndarray, level: int):
-        if level >= depth or len(points) < 2:
-            cell = counter[0]
-            counter[0] += 1
-            return ("leaf", cell)
-        spread = points.max(axis=0) - points.min(axis=0)
-        dim = int(np.argmax(spread))
-        if spread[dim] <= 0:
-            cell = counter[0]
-            counter[0] += 1
-            return ("leaf", cell)
-        value = float(np.median(points[:, dim]))
-        left = points[:, dim] < value
-        if left.all() or not left.any():
-            value = float(points[:, dim].min() + spread[dim] / 2.0)
-            left = points[:, dim] < value
-        return ("split", dim, value, grow(points[left], level + 1), grow(points[~left], level + 1))
-
-    tree = grow(sample, 0)
-    return tree, counter[0]
-
-
-def leaf_groups(tree, lift: int) -> dict[int, int]:
-    """Map each leaf cell to the subtree ``lift`` levels above the deepest leaves."""
-    out: dict[int, int] = {}
-    counter = [0]
-
-    def height(node) -> int:
-        return 0 if node[0] == "leaf" else 1 + max(height(node[3]), height(node[4]))
-
-    def leaves(node):
-        if node[0] == "leaf":
-            yield node[1]
-        else:
-            yield from leaves(node[3])
-            yield from leaves(node[4])
-
-    def walk(node):
-        if node[0] == "leaf" or height(node) <= lift:
-            g = counter[0]
-            counter[0] += 1
-            for leaf in leaves(node):
-                out[leaf] = g
-            return
-        walk(node[3])
-        walk(node[4])
-
-    walk(tree)
-    return out
-
-
-def cell_expression(tree, cols: Sequence[str]):
-    if tree[0] == "leaf":
-        return F.lit(tree[1])
-    _, dim, value, left, right = tree
-    return F.when(F.col(cols[dim]) < F.lit(value), cell_expression(left, cols)).otherwise(
-        cell_expression(right, cols))
-
-
 # -- NumPy kernels -----------------------------------------------------------
 
 TIE_MARGIN = 8
@@ -210,7 +143,6 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
     """
     spark = points.sparkSession
     zc = list(z_cols)
-    d = len(zc)
     base = points.select(ROW_ID, F.col(key_col).cast("string").alias("_key"), *zc)
     n = base.count()
     k = min(k, n - 1)
@@ -218,27 +150,12 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
         return spark.createDataFrame([], "_rid long, rank int, nbr_rid long, distance double")
     pts = row_numbers(base, [F.col("_key").asc_nulls_first(), ROW_ID], "_krank").drop("_key")
 
-    # 1. Cells from a bounded hash sample.
-    frac = min(1.0, SAMPLE_POINTS / n)
-    sample = (pts.where(F.pmod(F.xxhash64(F.lit(seed), ROW_ID), F.lit(1_000_000)) < F.lit(frac * 1_000_000))
-              .select(*zc).toPandas().to_numpy(dtype="float64"))
-    cells_wanted = max(1, int(math.ceil(n / cell_size)))
-    depth = int(math.ceil(math.log2(cells_wanted))) if cells_wanted > 1 else 0
-    tree, n_cells = build_splits(sample if len(sample) else np.zeros((1, d)), depth)
-    # The first pass runs over groups of up to 2 ** GROUP_LIFT neighbouring
+    # 1. Cells. The first pass runs over groups of up to 2 ** GROUP_LIFT neighbouring
     # cells, which tightens every point's k-th distance bound.
-    groups = leaf_groups(tree, GROUP_LIFT)
-    group_of = F.create_map(*[x for c, g in sorted(groups.items()) for x in (F.lit(c), F.lit(g))])
-    pts = (pts.withColumn("_cell", cell_expression(tree, zc).cast("int"))
-           .withColumn("_group", F.element_at(group_of, F.col("_cell")).cast("int")).persist())
-    n_groups = len(set(groups.values()))
-
-    boxes_pdf = pts.groupBy("_cell").agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(zc)],
-                                         *[F.max(c).alias(f"hi{i}") for i, c in enumerate(zc)]).toPandas()
-    boxes_pdf = boxes_pdf.sort_values("_cell")
-    box_cells = boxes_pdf["_cell"].to_numpy(dtype="int64")
-    lo = boxes_pdf[[f"lo{i}" for i in range(d)]].to_numpy(dtype="float64")
-    hi = boxes_pdf[[f"hi{i}" for i in range(d)]].to_numpy(dtype="float64")
+    tree = fit_cells(pts, zc, n, cell_size, ROW_ID, seed)
+    tree.join_cells(GROUP_LIFT)
+    pts = place_points(pts, tree, zc).persist()
+    add_boxes(tree, pts, zc)
 
     # 2. Candidates within each group of cells.
     local_schema = T.StructType([
@@ -273,15 +190,15 @@ def knn_edges(points: DataFrame, key_col: str, z_cols: Sequence[str], k: int = 2
     first = pts.groupBy("_group").applyInArrow(local, local_schema).persist()
     if log.isEnabledFor(logging.DEBUG):
         t0 = time.time()
-        log.debug("knn: %d points, %d cells, first pass %d rows in %.1fs", n, n_cells, first.count(), time.time() - t0)
+        log.debug("knn: %d points, %d cells, first pass %d rows in %.1fs", n, (tree.dim < 0).sum(), first.count(),
+                  time.time() - t0)
     # Candidates as (d2, key rank, row id) structs, so sorting them sorts by
     # distance, then neighbour key, then row id.
     own = F.arrays_zip(F.col("cand_d2").alias("d2"), F.col("cand_krank").alias("krank"),
                        F.col("cand_rid").alias("nbr_rid"))
     merged = first.select(ROW_ID, own.alias("cands"))
-    if n_groups > 1:
-        box_groups = np.array([groups[int(c)] for c in box_cells], dtype="int64")
-        edges2 = _visit_other_cells(spark, first, pts, zc, box_cells, box_groups, lo, hi, k)
+    if tree.group[0] < 0:
+        edges2 = search_cells(cells_within(first, tree, zc), pts, zc, k)
         extra = edges2.groupBy(ROW_ID).agg(F.collect_list(F.struct(
             F.col("d2").alias("d2"), F.col("nbr_krank").alias("krank"), F.col("nbr_rid").alias("nbr_rid")))
             .alias("more"))
@@ -299,38 +216,47 @@ EDGE_SCHEMA = T.StructType([
 ])
 
 
-def _visit_other_cells(spark, first: DataFrame, pts: DataFrame, zc: list[str], box_cells: np.ndarray,
-                       box_groups: np.ndarray, lo: np.ndarray, hi: np.ndarray, k: int) -> DataFrame:
-    """Second pass: search the cells of other groups that may hold closer neighbours."""
-    boxes = spark.sparkContext.broadcast((box_cells, box_groups, lo, hi))
-    visit_schema = T.StructType([
-        T.StructField(ROW_ID, T.LongType()), T.StructField("radius2", T.DoubleType()),
-        *[T.StructField(c, T.DoubleType()) for c in zc],
-        T.StructField("_target", T.ArrayType(T.IntegerType())),
-    ])
-    arrow_schema = pa.schema([(ROW_ID, pa.int64()), ("radius2", pa.float64()),
-                              *[(c, pa.float64()) for c in zc], ("_target", pa.list_(pa.int32()))])
+def place_points(points: DataFrame, tree: CellTree, zc: Sequence[str]) -> DataFrame:
+    """Add the ``_cell`` and ``_group`` of every point."""
+    shared = points.sparkSession.sparkContext.broadcast(tree)
+    schema = T.StructType([*points.schema.fields, T.StructField("_cell", T.IntegerType()), T.StructField("_group", T.IntegerType())])
+
+    def place(batches):
+        for b in batches:
+            cell = shared.value.place(columns_of(b, zc))
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(cell, pa.int32()), pa.array(shared.value.group[cell], pa.int32())],
+                                             names=schema.names)
+
+    return points.mapInArrow(place, schema)
+
+
+def add_boxes(tree: CellTree, placed: DataFrame, zc: Sequence[str]) -> None:
+    boxes = placed.groupBy("_cell").agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(zc)],
+                                        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(zc)]).toPandas()
+    tree.set_boxes(boxes["_cell"].to_numpy(), *(boxes[[f"{side}{i}" for i in range(len(zc))]].to_numpy(dtype="float64")
+                                                for side in ("lo", "hi")))
+
+
+def cells_within(queries: DataFrame, tree: CellTree, zc: Sequence[str]) -> DataFrame:
+    """One row for each query and cell within its ``radius2``, but for the cells of the query's own ``_group``."""
+    shared = queries.sparkSession.sparkContext.broadcast(tree)
+    names = [ROW_ID, "radius2", *zc]
+    schema = T.StructType([*(queries.schema[c] for c in names), T.StructField("_target", T.ArrayType(T.IntegerType()))])
 
     def targets(batches):
-        cells, cell_groups, blo, bhi = boxes.value
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            X = np.column_stack([b.column(c).to_numpy(zero_copy_only=False) for c in zc]).astype("float64")
-            own = b.column("_group").to_numpy(zero_copy_only=False)
-            r2 = b.column("radius2").to_numpy(zero_copy_only=False)
-            gap = np.maximum(0.0, np.maximum(blo[None, :, :] - X[:, None, :], X[:, None, :] - bhi[None, :, :]))
-            md2 = (gap * gap).sum(axis=2)
-            reach = (md2 <= r2[:, None]) & (cell_groups[None, :] != own[:, None])
-            counts = reach.sum(axis=1)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype("int32"))
-            rr, cc = np.nonzero(reach)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(cells[cc].astype("int32"), type=pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [b.column(ROW_ID), b.column("radius2"), *[b.column(c) for c in zc], lists], schema=arrow_schema)
-
-    visits = (first.select(ROW_ID, "radius2", "_group", *zc).mapInArrow(targets, visit_schema)
-              .select(ROW_ID, "radius2", *zc, F.explode("_target").alias("_cell")))
+            row, cell = shared.value.within(columns_of(b, zc), b.column("radius2").to_numpy(zero_copy_only=False),
+                                            b.column("_group").to_numpy(zero_copy_only=False))
+            ends = np.searchsorted(row, np.arange(b.num_rows + 1))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in names), lists], names=[*names, "_target"])
+
+    return (queries.select(*names, "_group").mapInArrow(targets, schema)
+            .select(*names, F.explode("_target").alias("_cell")))
+
+
+def search_cells(visits: DataFrame, pts: DataFrame, zc: Sequence[str], k: int) -> DataFrame:
+    """Up to k nearest points of the visited cell for every visit (a query, its ``radius2`` and a ``_cell``)."""
     visits = visits.persist()
     if log.isEnabledFor(logging.DEBUG):
         t0 = time.time()
@@ -345,7 +271,7 @@ def _visit_other_cells(spark, first: DataFrame, pts: DataFrame, zc: list[str], b
     targets_pts = (pts.join(chunks, "_cell", "inner")
                    .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
                    .drop("_chunks"))
-    names = [f.name for f in EDGE_SCHEMA.fields]
+    names = EDGE_SCHEMA.names
 
     def search(qt: pa.Table, ct: pa.Table) -> pa.Table:
         if qt.num_rows == 0 or ct.num_rows == 0:
@@ -376,6 +302,23 @@ def _visit_other_cells(spark, first: DataFrame, pts: DataFrame, zc: list[str], b
             .applyInArrow(search, EDGE_SCHEMA))
 
 
+def nearest_stored(queries: DataFrame, stored: DataFrame, tree: CellTree, zc: Sequence[str], k: int) -> DataFrame:
+    """The k nearest stored points of every query: ``(_rid, rank, nbr_rid, distance)``; queries don't see each other.
+
+    ``stored`` holds placed points with their ``_krank``. A query looks into its
+    own cell first, and then into the others within the distance found there.
+    """
+    placed = place_points(queries.select(ROW_ID, *zc), tree, zc).checkpoint()
+    own = search_cells(placed.select(ROW_ID, F.lit(float("inf")).alias("radius2"), *zc, "_cell"), stored, zc, k).checkpoint()
+    radius = own.groupBy(ROW_ID).agg(F.when(F.count("*") == k, F.max("d2")).alias("radius2"))
+    around = placed.join(radius, ROW_ID, "left").select(
+        ROW_ID, F.coalesce("radius2", F.lit(float("inf"))).alias("radius2"), *zc, F.col("_cell").alias("_group"))
+    found = own.unionByName(search_cells(cells_within(around, tree, zc), stored, zc, k))
+    best = found.groupBy(ROW_ID).agg(F.slice(F.array_sort(F.collect_list(F.struct("d2", "nbr_krank", "nbr_rid"))), 1, k).alias("c"))
+    return best.select(ROW_ID, F.posexplode("c").alias("pos", "c")).select(
+        ROW_ID, (F.col("pos") + 1).cast("int").alias("rank"), "c.nbr_rid", F.sqrt("c.d2").alias("distance"))
+
+
 def knn(df: DataFrame, key_col: str, feature_cols: Sequence[str], k: int = 20, seed: int = 42) -> DataFrame:
     """Each row's k nearest other rows in the median-imputed, standardised features.
 
