@@ -9,7 +9,7 @@ through untouched so that the data quality checks can see them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -81,6 +81,11 @@ def fill_unknown(df: DataFrame, cols: Sequence[str], value: str = "Unknown") ->
     return df.na.fill(value, present) if present else df
 
 
+def fill_numbers(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
+    """Cast the named columns to double and fill their NULLs."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(v).cast("double")) for c, v in values.items()})
+
+
 def impute_median(df: DataFrame, cols: Sequence[str], table: str = "") -> Cleaned:
     """Cast each column to double and fill NULLs with its exact median.
 
@@ -91,10 +96,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], table: str = "") -> Cleane
     present = [c for c in cols if c in df.columns]
     med = {r["column"]: (r["median"], r["n"]) for r in
            exact_quantiles_of_columns(df, present, {"median": 0.5}, with_count=True).collect()}
-    filled = df.withColumns({
-        c: F.coalesce(F.col(c).cast("double"),
-                      F.lit(med[c][0] if c in med else None).cast("double"))
-        for c in present})
+    filled = fill_numbers(df, {c: med[c][0] if c in med else None for c in present})
     nulls = df.agg(*[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c)
                      for c in present]) if present else None
     if nulls is None:

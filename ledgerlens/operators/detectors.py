@@ -26,14 +26,16 @@ def group_stats(df: DataFrame, amount_col: str, group_col: str) -> DataFrame:
                  F.count(as_double(amount_col)).alias("group_n")))
 
 
-def group_zscore(df: DataFrame, amount_col: str, group_col: str, threshold: float = 3.0) -> DataFrame:
-    """Append ``zscore``, ``zscore_flag`` and ``zscore_score``.
+def group_zscore(df: DataFrame, amount_col: str, group_col: str, threshold: float = 3.0,
+                 stats: DataFrame | None = None) -> DataFrame:
+    """Append ``zscore``, ``zscore_flag`` and ``zscore_score``, by the table's own groups or given ``stats``.
 
     ``zscore`` is 0 when undefined (NULL group or amount, a one-row group, a
     zero spread). The flag is ``abs(z) > threshold`` and the score
     ``min(abs(z) / (2 threshold), 1)``.
     """
-    stats = group_stats(df, amount_col, group_col).persist()
+    if stats is None:
+        stats = group_stats(df, amount_col, group_col).persist()
     joined = join_small(df, stats, group_col, "left")
     z = F.try_divide(as_double(amount_col) - F.col("group_mean"),
                      F.when(F.col("group_std") > 0, F.col("group_std")))

@@ -195,6 +195,17 @@ def score_forest(df: DataFrame, forest: dict, z_cols: Sequence[str], out: str =
     return df.mapInArrow(run, schema)
 
 
+def train_forest(feats: DataFrame, z_cols: Sequence[str], hash_cols: Sequence[str], n_trees: int, seed: int,
+                 max_samples: int = 256) -> dict | None:
+    """A forest for standardised rows; None for an empty table."""
+    n = feats.count()
+    if n == 0:
+        return None
+    m = min(max_samples, n)
+    pool = draw_pool(feats, z_cols, hash_cols, min(n, n_trees * m), n, seed)
+    return fit_forest(feats.sparkSession, pool, n_trees, m, seed)
+
+
 def forest_raw(df: DataFrame, key_col: str, feature_cols: Sequence[str], n_trees: int = 200,
                seed: int = 42, max_samples: int = 256) -> DataFrame:
     """Append the raw isolation score ``iso_raw`` to every row of ``df``.
@@ -203,13 +214,9 @@ def forest_raw(df: DataFrame, key_col: str, feature_cols: Sequence[str], n_trees
     so only the needed columns travel to the Python workers.
     """
     feats, z_cols = impute_and_standardize(df, feature_cols, prefix="_iz_")
-    n = feats.count()
-    if n == 0:
+    forest = train_forest(feats, z_cols, [key_col, *feature_cols], n_trees, seed, max_samples)
+    if forest is None:
         return df.withColumn("iso_raw", F.lit(None).cast("double"))
-    m = min(max_samples, n)
-    pool_size = min(n, n_trees * m)
-    pool = draw_pool(feats, z_cols, [key_col, *feature_cols], pool_size, n, seed)
-    forest = fit_forest(df.sparkSession, pool, n_trees, m, seed)
     return score_forest(feats, forest, z_cols).drop(*z_cols)
 
 

@@ -308,6 +308,7 @@ def nearest_stored(queries: DataFrame, stored: DataFrame, tree: CellTree, zc: Se
     ``stored`` holds placed points with their ``_krank``. A query looks into its
     own cell first, and then into the others within the distance found there.
     """
+    stored = stored.select(ROW_ID, "_krank", "_cell", *zc)
     placed = place_points(queries.select(ROW_ID, *zc), tree, zc).checkpoint()
     own = search_cells(placed.select(ROW_ID, F.lit(float("inf")).alias("radius2"), *zc, "_cell"), stored, zc, k).checkpoint()
     radius = own.groupBy(ROW_ID).agg(F.when(F.count("*") == k, F.max("d2")).alias("radius2"))
@@ -335,16 +336,21 @@ def knn(df: DataFrame, key_col: str, feature_cols: Sequence[str], k: int = 20, s
             .select(F.col(key_col), "neighbour_id", "rank", "distance"))
 
 
-def lof_from_edges(edges: DataFrame, k: int) -> DataFrame:
-    """Raw LOF per row from its k-neighbour edges.
+def densities(edges: DataFrame, k: int) -> DataFrame:
+    """``(_rid, kdist, lrd)``: distance to the k-th neighbour and local reachability density.
 
-    kdist(o) is o's k-th distance, reach(p, o) = max(kdist(o), d(p, o)),
-    lrd(p) = 1 / (mean reach + 1e-10) and the raw LOF is the mean neighbour
-    lrd over lrd(p).
+    reach(p, o) = max(kdist(o), d(p, o)) and lrd(p) = 1 / (mean reach + 1e-10).
     """
     kdist = edges.where(F.col("rank") == k).select(F.col(ROW_ID).alias("nbr_rid"), F.col("distance").alias("kdist"))
     reach = edges.join(kdist, "nbr_rid", "inner").withColumn("reach", F.greatest("kdist", "distance"))
-    lrd = reach.groupBy(ROW_ID).agg((F.lit(1.0) / (F.avg("reach") + F.lit(1e-10))).alias("lrd")).persist()
+    return reach.groupBy(ROW_ID).agg(F.max(F.when(F.col("rank") == k, F.col("distance"))).alias("kdist"),
+                                     (F.lit(1.0) / (F.avg("reach") + F.lit(1e-10))).alias("lrd"))
+
+
+def lof_from_edges(edges: DataFrame, k: int, lrd: DataFrame | None = None) -> DataFrame:
+    """Raw LOF per row from its k-neighbour edges: the mean neighbour lrd over the row's own, see :func:`densities`."""
+    if lrd is None:
+        lrd = densities(edges, k).persist()
     nbr_lrd = edges.join(lrd.select(F.col(ROW_ID).alias("nbr_rid"), F.col("lrd").alias("nbr_lrd")), "nbr_rid")
     mean_nbr = nbr_lrd.groupBy(ROW_ID).agg(F.avg("nbr_lrd").alias("mean_nbr_lrd"))
     return mean_nbr.join(lrd, ROW_ID).select(ROW_ID, (F.col("mean_nbr_lrd") / F.col("lrd")).alias("lof_raw"))

@@ -9,7 +9,7 @@ others count. The tables are then joined to the wide rows by row id.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,9 +85,13 @@ def _result_columns(detector: str, config: ScenarioConfig) -> dict[str, str]:
     return extra | {f"{detector}_flag": "boolean", f"{detector}_score": "double"}
 
 
-def score(df: DataFrame, config: ScenarioConfig, methods: Sequence[str] = DETECTORS) -> Scored:
+def score(df: DataFrame, config: ScenarioConfig, methods: Sequence[str] = DETECTORS,
+          run: Mapping[str, Callable[[DataFrame, ScenarioConfig], DataFrame]] = RUN) -> Scored:
     """Attach each detector's columns and the renormalised ensemble to every row.
 
+    ``run`` holds what computes a detector's columns; the default fits every
+    detector to the rows themselves.
+
     A detector that is not asked for or fails has NULL columns and no weight in
     the ensemble; if none is left, that is an error.
     """
@@ -97,7 +101,7 @@ def score(df: DataFrame, config: ScenarioConfig, methods: Sequence[str] = DETECT
         columns = _result_columns(detector, config)
         if detector in methods:
             try:
-                found = RUN[detector](base, config).select(ROW_ID, *columns).checkpoint()
+                found = run[detector](base, config).select(ROW_ID, *columns).checkpoint()
             except Exception:
                 log.exception("detector %s failed; it is left out of the ensemble", detector)
             else:

@@ -201,22 +201,29 @@ def minmax_scale(df: DataFrame, column: str, out: str, eps: float = 1e-12) -> Da
     return df.withColumn(out, (F.col(column) - F.lit(lo)) / F.lit(hi - lo))
 
 
-def impute_and_standardize(df: DataFrame, cols: Sequence[str], prefix: str = "_z_") -> tuple[DataFrame, list[str]]:
-    """Fill NULLs with each column's exact median, then standardise.
+def fit_scaling(df: DataFrame, cols: Sequence[str]) -> dict[str, list[float | None]]:
+    """Per column the exact median, and the mean and population deviation once NULLs are filled with it."""
+    medians = {c: m if m is not None else 0.0 for c, m in quantile_scalars(df, cols, 0.5).items()}
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(medians[c])) for c in cols]
+    stats = df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(filled)],
+                   *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(filled)]).first()
+    return {c: [medians[c], stats[f"m{i}"], stats[f"s{i}"]] for i, c in enumerate(cols)}
+
+
+def apply_scaling(df: DataFrame, scaling: Mapping[str, Sequence[float | None]], prefix: str = "_z_") -> tuple[DataFrame, list[str]]:
+    """Fill NULLs and standardise as :func:`fit_scaling` found; a constant column becomes 0.
 
-    Standardising uses the population standard deviation; a constant column
-    becomes 0. Returns the frame with new ``prefix + col`` columns and their names.
+    Returns the frame with new ``prefix + col`` columns and their names.
     """
-    medians = quantile_scalars(df, cols, 0.5)
-    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c] if medians[c] is not None else 0.0))
-              for c in cols}
-    stats = df.agg(*[F.avg(filled[c]).alias(f"m{i}") for i, c in enumerate(cols)],
-                   *[F.stddev_pop(filled[c]).alias(f"s{i}") for i, c in enumerate(cols)]).first()
     out = {}
-    for i, c in enumerate(cols):
-        mean, std = stats[f"m{i}"], stats[f"s{i}"]
+    for c, (median, mean, std) in scaling.items():
         if mean is None or std is None or std == 0.0 or not math.isfinite(std):
             out[prefix + c] = F.lit(0.0)
         else:
-            out[prefix + c] = (filled[c] - F.lit(mean)) / F.lit(std)
-    return df.withColumns(out), [prefix + c for c in cols]
+            out[prefix + c] = (F.coalesce(F.col(c).cast("double"), F.lit(median)) - F.lit(mean)) / F.lit(std)
+    return df.withColumns(out), list(out)
+
+
+def impute_and_standardize(df: DataFrame, cols: Sequence[str], prefix: str = "_z_") -> tuple[DataFrame, list[str]]:
+    """Fill NULLs with each column's exact median, then standardise, all by the table's own statistics."""
+    return apply_scaling(df, fit_scaling(df, cols), prefix)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,10 @@ def clean_vendor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_vendors(read_table(spark, data_dir, "service_vendors")).df
 
 
-def insurance_inputs(featured: DataFrame) -> DataFrame:
-    """Add the insurance preset's elapsed loss days and the proxy label."""
-    start = featured.agg(F.min("loss_dt")).first()[0]
+def insurance_inputs(featured: DataFrame, start: date | None = None) -> DataFrame:
+    """Add the insurance preset's days since ``start`` (default: the first loss) and the proxy label."""
+    if start is None:
+        start = featured.agg(F.min("loss_dt")).first()[0]
     days = F.datediff(F.col("loss_dt"), F.lit(start)) if start is not None else F.lit(None).cast("int")
     return featured.withColumns({"days_since_start": days.cast("int"),
                                  "proxy_label": proxy_label("incident_severity")})
