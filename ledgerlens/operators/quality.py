@@ -298,19 +298,41 @@ def dq_report(claims: DataFrame, agents: DataFrame, vendors: DataFrame,
             .orderBy("_c", "_t").drop("_c", "_t"))
 
 
-def failing_checks(report: DataFrame) -> int:
-    """Number of error-severity rows with violations."""
-    return report.where((F.col("severity") == "error") & (F.col("violations") > 0)).count()
-
-
-def enforce(report: DataFrame) -> DataFrame:
-    """Log warnings; raise ``DataQualityError`` when any error check has violations."""
-    rows = report.collect()
-    for r in rows:
-        if r["severity"] == "warning" and r["violations"]:
-            log.warning("data quality warning: %s %s %s violations=%s", r["table"], r["check"],
-                        r["column"], r["violations"])
-    failing = sum(1 for r in rows if r["severity"] == "error" and (r["violations"] or 0) > 0)
+def log_findings(report: DataFrame) -> int:
+    """Log every failing check and warning; returns the number of error checks with violations."""
+    found = report.where(F.col("violations") > 0).collect()
+    for r in found:
+        log.log(logging.ERROR if r["severity"] == "error" else logging.WARNING, "data quality %s: %s %s %s violations=%s",
+                r["severity"], r["table"], r["check"], r["column"], r["violations"])
+    return sum(r["severity"] == "error" for r in found)
+
+
+def enforce(report: DataFrame) -> None:
+    """Log all findings; raise ``DataQualityError`` when any error check has violations."""
+    failing = log_findings(report)
     if failing:
         raise DataQualityError(failing, report)
-    return report
+
+
+# -- row by row ---------------------------------------------------------------
+
+def broken_rules(claims: DataFrame, agents: DataFrame, vendors: DataFrame, out: str = "reasons") -> DataFrame:
+    """Add the rules that each claim row itself breaks, as sorted texts ``check:column``.
+
+    The same rules as in the report: required, range, domain, format, date order
+    and foreign keys, and ``unique`` for keys that several rows have.
+    """
+    table, key = "insurance_claims", PRIMARY_KEYS["insurance_claims"]
+    rows = claims
+    reasons = [F.when(c.violated, F.lit(f"{c.check}:{c.column}")) for c in [
+        *required_checks(claims, table), *range_checks(claims), *domain_checks(claims), *format_checks(claims, table),
+        date_order_check()]]
+    for column, dim, nullable in (("agent_id", agents, False), ("vendor_id", vendors, True)):
+        known = dim.where(F.col(column).isNotNull()).select(column, F.lit(True).alias(f"_known_{column}")).distinct()
+        rows = join_small(rows, known, column, "left")
+        orphan = F.col(f"_known_{column}").isNull() & (F.col(column).isNotNull() if nullable else F.lit(True))
+        reasons.append(F.when(orphan, F.lit(f"foreign_key:{column}")))
+    repeated = claims.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    rows = join_small(rows, repeated, key, "left")
+    reasons.append(F.when(F.col("_rows") > 1, F.lit(f"unique:{key}")))
+    return rows.withColumn(out, F.array_sort(F.array_compact(F.array(*reasons)))).select(*claims.columns, out)

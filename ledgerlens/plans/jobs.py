@@ -1,15 +1,17 @@
 """Multi-stage jobs that write their outputs: ingest, explore, score, publish.
 
 Each stage reads the previous stage's written Parquet, so a stage can be rerun
-on its own. Outputs that exist are never replaced: a rerun needs a new output
-folder. When none is given, a fresh one under the session's shared output folder
-is used (see ``ledgerlens.session.output_dir``).
+on its own. The clean tables of an ingest replace earlier ones as a whole (see
+``ledgerlens.sources.releases``); other outputs need a new folder for each run.
+When none is given, a fresh one under the session's shared output folder is used
+(see ``ledgerlens.session.output_dir``).
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ from ledgerlens.plans.common import insurance_inputs, shortlist
 from ledgerlens.plans.scenarios import (
     SCENARIO_COLUMNS, fund_scenario_result, insurance_scenario_result, payment_scenario_result,
 )
-from ledgerlens.session import output_dir as default_output_dir
+from ledgerlens.session import ensure_checkpoint_dir, output_dir as default_output_dir
+from ledgerlens.sources.releases import release_tables
 from ledgerlens.sources import read_parquet, read_table, stage_tables, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -49,7 +52,8 @@ def run_ingest(spark: SparkSession, data_dir: str, output_dir: str, on_error: st
 
     ``on_error``: ``"block"`` writes nothing when an error check has
     violations, ``"raise"`` also raises ``DataQualityError``, ``"warn"`` logs
-    and writes anyway. Warnings never block.
+    and writes anyway. Warnings never block. Tables that are written replace
+    those of earlier runs in ``output_dir`` as a whole; otherwise these stay.
     """
     c = cleaning.clean_claims(read_table(spark, data_dir, "insurance_claims"))
     a = cleaning.clean_agents(read_table(spark, data_dir, "claim_agents"))
@@ -58,22 +62,12 @@ def run_ingest(spark: SparkSession, data_dir: str, output_dir: str, on_error: st
     claims = features.claim_features(c.df).persist()
     agents, vendors = a.df.persist(), v.df.persist()
     report = quality.dq_report(claims, agents, vendors, date_order_severity=date_order_severity).persist()
-    rows = report.collect()
-    for r in rows:
-        if r["severity"] == "warning" and r["violations"]:
-            log.warning("data quality warning: %s %s violations=%s", r["table"], r["check"], r["violations"])
-    failing = sum(1 for r in rows if r["severity"] == "error" and (r["violations"] or 0) > 0)
-    if failing:
-        log.error("data quality failure: %d error check(s) have violations", failing)
-        if on_error == "raise":
-            raise quality.DataQualityError(failing, report)
-        if on_error == "block":
-            return IngestResult(report, failing, {})
-    written = {
-        "claims_clean": write_parquet(claims, f"{output_dir}/claims_clean"),
-        "agents_clean": write_parquet(agents, f"{output_dir}/agents_clean"),
-        "vendors_clean": write_parquet(vendors, f"{output_dir}/vendors_clean"),
-    }
+    if on_error == "raise":
+        quality.enforce(report)
+    failing = quality.log_findings(report)
+    if failing and on_error == "block":
+        return IngestResult(report, failing, {})
+    written = release_tables(spark, {"claims_clean": claims, "agents_clean": agents, "vendors_clean": vendors}, output_dir)
     return IngestResult(report, failing, written)
 
 
@@ -112,17 +106,41 @@ def stage_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     staged = stage_tables({"agents": read_table(spark, data_dir, "claim_agents"),
                            "vendors": read_table(spark, data_dir, "service_vendors"),
                            "insurance_claims": read_table(spark, data_dir, "insurance_claims")}, out)
+    columns = spark.createDataFrame([(name, c, i) for name, df in staged.items() for i, c in enumerate(df.columns, 1)],
+                                    "table string, column string, position int")
     profiles = []
     for name, df in staged.items():
         cells = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.lit(i).alias("position"), F.col(c).cast("string").alias("value"))
-            for i, c in enumerate(df.columns, 1)])).alias("cell")).select("cell.*")
-        profiles.append(cells.groupBy("column", "position", "value").agg(F.count("*").alias("n"))
-                        .groupBy("column", "position").agg(
-                            F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-                            .alias("nulls"), F.count("value").alias("distinct_values"))
-                        .select(F.lit(name).alias("table"), "*"))
-    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in df.columns])).alias("cell")).select("cell.*")
+        profiles.append(cells.groupBy("column", "value").agg(F.count("*").alias("n")).groupBy("column").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            F.count("value").alias("distinct_values")).select(F.lit(name).alias("table"), "*"))
+    found = columns.join(reduce(DataFrame.unionByName, profiles), ["table", "column"], "left")  # an empty table has no cells
+    return found.select(*columns.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "distinct_values")])
+
+
+def claims_quarantine_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load claims row by row: those that keep every rule are accepted, the others set aside with their reasons.
+
+    Equal rows are one, counted in ``copies``, and are judged as they were sent,
+    before gaps are filled. Writes the accepted claims, cleaned and with features,
+    the rejected ones without sensitive columns, and clean agents and vendors.
+    """
+    out = output_dir or default_output_dir(spark, "claims_quarantine_load")
+    ensure_checkpoint_dir(spark)
+    raw = read_table(spark, data_dir, "insurance_claims")
+    agents = cleaning.clean_agents(read_table(spark, data_dir, "claim_agents")).df
+    vendors = cleaning.clean_vendors(read_table(spark, data_dir, "service_vendors")).df
+    dates = [*cleaning.CLAIM_DATE_COLS, *cleaning.CLAIM_TIMESTAMP_COLS]
+    distinct = (raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).drop(*cleaning.CLAIM_SENSITIVE_COLS)
+                .withColumn("sent", F.struct(*dates)))
+    parsed = cleaning.parse_dates(distinct, cleaning.CLAIM_DATE_COLS, cleaning.CLAIM_TIMESTAMP_COLS).checkpoint()
+    judged = quality.broken_rules(parsed, agents, vendors).withColumns({c: F.col("sent")[c] for c in dates}).drop("sent")
+    judged = judged.withColumn("accepted", F.size("reasons") == 0).checkpoint()
+    accepted = cleaning.clean_claims(judged.where("accepted").drop("copies", "accepted", "reasons")).df
+    release_tables(spark, {"claims_clean": features.claim_features(accepted), "claims_rejected": judged.where("NOT accepted").drop("accepted"),
+                           "agents_clean": agents, "vendors_clean": vendors}, out)
+    return judged.select("transaction_id", "claim_amount", "copies", "accepted", "reasons")
 
 
 # -- exploration --------------------------------------------------------------

@@ -53,9 +53,9 @@ def dq_volume(spark: SparkSession, data_dir: str, expected: dict | None = None)
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All findings; logs whether the load may proceed (no error with violations)."""
+    """All findings; logs each one and whether the load may proceed (no error with violations)."""
     report = quality.dq_report(*_tables(spark, data_dir)).persist()
-    failing = quality.failing_checks(report)
+    failing = quality.log_findings(report)
     if failing:
         log.error("data quality failure: %d error check(s) have violations; the load may not proceed", failing)
     else:
