@@ -61,13 +61,15 @@ def days_since_first_date(df: DataFrame, date_col: str, out: str) -> DataFrame:
 
 
 def trailing_count(df: DataFrame, entity: str, ts: str, order: list, out: str,
-                   duration_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                   duration_micros: int = MICROS_PER_HOUR, flag: str | None = None) -> DataFrame:
     """Rows of the same entity in ``(t - duration, t)`` plus this row's place among equal times.
 
     Rows at exactly the same time count in ``order`` (a list of columns or
     column expressions), so minutes 0, 30, 30, 60, 90 give 1, 2, 3, 3, 2.
     Each row also goes to the next time bucket as context; a window partition
-    is one entity's bucket, so one busy entity is spread over many tasks.
+    is one entity's bucket, so one busy entity is spread over many tasks. A
+    boolean column named by ``flag`` becomes true where it is true for any row in
+    the period that ends at the row's time.
     """
     us = micros(ts)
     base = df.withColumn("_us", us).withColumn("_bucket", F.floor(F.col("_us") / duration_micros))
@@ -77,7 +79,11 @@ def trailing_count(df: DataFrame, entity: str, ts: str, order: list, out: str,
     both = own.unionByName(ctx)
     w_range = (Window.partitionBy(entity, "_bucket").orderBy("_us")
                .rangeBetween(-(duration_micros - 1), -1))
-    counted = both.withColumn("_before", F.count(F.lit(1)).over(w_range)).where(F.col("_own"))
+    counted = both.withColumn("_before", F.count(F.lit(1)).over(w_range))
+    if flag:
+        period = Window.partitionBy(entity, "_bucket").orderBy("_us").rangeBetween(-(duration_micros - 1), 0)
+        counted = counted.withColumn(flag, F.max(flag).over(period))
+    counted = counted.where(F.col("_own"))
     w_peer = Window.partitionBy(entity, "_bucket", "_us").orderBy(*order)
     ranked = counted.withColumn("_peer", F.row_number().over(w_peer))
     value = F.when(F.col("_us").isNotNull(), F.col("_before") + F.col("_peer"))
