@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.detectors import finish_model_scores
-from ledgerlens.operators.stats import impute_and_standardize
+from ledgerlens.operators.stats import apply_scaling, fit_scaling, impute_and_standardize
 
 EULER_GAMMA = 0.5772156649
 HASH_SPACE = 2 ** 52
@@ -68,8 +68,11 @@ def draw_pool(df: DataFrame, z_cols: Sequence[str], hash_cols: Sequence[str], si
 
 
 def fit_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """Grow one isolation tree; returns node arrays (feature, threshold, left, right, value)."""
-    feature, threshold, left, right, value = [], [], [], [], []
+    """Grow one isolation tree; returns node arrays (feature, threshold, left, right, value).
+
+    The value of a node is the mean path length of the rows of ``X`` that reach it.
+    """
+    feature, threshold, left, right, value, reached = [], [], [], [], [], {}
 
     def new_node():
         feature.append(-1)
@@ -83,7 +86,7 @@ def fit_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int):
     stack = [(root, np.arange(len(X)), 0)]
     while stack:
         node, idx, depth = stack.pop()
-        size = len(idx)
+        size = reached[node] = len(idx)
         if depth >= max_depth or size <= 1:
             value[node] = depth + float(average_path(size))
             continue
@@ -105,6 +108,9 @@ def fit_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int):
         left[node], right[node] = lnode, rnode
         stack.append((lnode, idx[go_left], depth + 1))
         stack.append((rnode, idx[~go_left], depth + 1))
+    for node in reversed(range(len(feature))):  # children come after their parents
+        if feature[node] >= 0:
+            value[node] = sum(value[c] * reached[c] for c in (left[node], right[node])) / reached[node]
     return (np.array(feature, dtype="int32"), np.array(threshold), np.array(left, dtype="int32"),
             np.array(right, dtype="int32"), np.array(value))
 
@@ -229,3 +235,58 @@ def isolation_forest(df: DataFrame, key_col: str, feature_cols: Sequence[str], c
     """
     scored = forest_raw(df, key_col, feature_cols, n_trees, seed, max_samples).persist()
     return finish_model_scores(scored, "iso_raw", "iso", contamination)
+
+
+def path_credits(forest: dict, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Path length of every row, and by how much each feature shortens it: arrays of (rows) and (rows, features).
+
+    At each split on a row's way down, the feature is credited with the mean path
+    length of the node left minus that of the node entered. All credits of a row
+    add up to the mean path length of the roots minus its own.
+    """
+    feat, thr, left, right, val = (forest[k] for k in ("feature", "threshold", "left", "right", "value"))
+    trees, rows = np.arange(len(feat))[:, None], np.arange(len(X))[None, :]
+    at = np.zeros((len(feat), len(X)), dtype="int64")
+    credit = np.zeros((len(feat), len(X), X.shape[1]))
+    while ((f := feat[trees, at]) >= 0).any():
+        below = X[rows, np.maximum(f, 0)] < thr[trees, at]
+        entered = np.where(f >= 0, np.where(below, left[trees, at], right[trees, at]), at)
+        credit[trees, rows, np.maximum(f, 0)] += val[trees, at] - val[trees, entered]
+        at = entered
+    # Adding tree by tree gives equal rows equal sums, whatever stands beside them.
+    return sum(val[trees, at]) / len(feat), sum(credit) / len(feat)
+
+
+def forest_reasons(df: DataFrame, key_col: str, feature_cols: Sequence[str], n_trees: int = 200, seed: int = 42,
+                   max_samples: int = 256) -> DataFrame:
+    """Why the forest finds a row unusual: one row per row of ``df`` and feature.
+
+    ``contribution`` is what the feature takes off the row's path length, see
+    :func:`path_credits`; positive means more unusual. ``feature_value`` is the
+    value after filling gaps with the median.
+    """
+    names = list(feature_cols)
+    scaling = fit_scaling(df, names)
+    feats, z_cols = apply_scaling(df.select(key_col, *names), scaling)
+    forest = train_forest(feats, z_cols, [key_col, *names], n_trees, seed, max_samples)
+    shared = df.sparkSession.sparkContext.broadcast(forest)
+    values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(scaling[c][0])) for c in names])
+    rows = feats.select(F.col(key_col), values.alias("values"), *z_cols)
+
+    def explain(batches):
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                b = whole.slice(start, 1000)
+                path, credit = path_credits(shared.value, np.column_stack([b.column(c).to_numpy() for c in z_cols]))
+                yield pa.record_batch([b.column(0), b.column(1), pa.array(list(credit), pa.list_(pa.float64())), pa.array(path)],
+                                      names=[key_col, "values", "credits", "path_length"])
+
+    explained = rows.mapInArrow(explain, T.StructType([
+        *rows.schema.fields[:2], T.StructField("credits", T.ArrayType(T.DoubleType())), T.StructField("path_length", T.DoubleType())]))
+    expected = float(forest["value"][:, 0].mean()) if forest else None
+    usual = forest["c_m"] if forest else 0.0
+    raw = F.pow(F.lit(2.0), -F.col("path_length") / F.lit(usual)) if usual > 0 else F.lit(1.0)
+    each = F.explode(F.arrays_zip(F.lit(names).alias("feature"), F.col("values").alias("value"), F.col("credits").alias("credit")))
+    return explained.select(key_col, "path_length", each.alias("x")).select(
+        key_col, "x.feature", F.col("x.value").alias("feature_value"), F.col("x.credit").alias("contribution"), "path_length",
+        F.lit(expected).cast("double").alias("expected_length"), raw.alias("iso_raw"))

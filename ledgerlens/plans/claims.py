@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import INSURANCE
 from ledgerlens.operators import cleaning, detectors, evaluation, profiling
 from ledgerlens.operators import ensemble as ens
-from ledgerlens.operators.forest import forest_raw
+from ledgerlens.operators.forest import forest_raw, forest_reasons
 from ledgerlens.operators.neighbours import ROW_ID, knn as knn_op, lof_raw, with_row_ids
 from ledgerlens.operators.scoring import model_flags
 from ledgerlens.plans.common import (
@@ -90,6 +90,12 @@ def claims_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_output(spark, data_dir, "iso")
 
 
+def claims_forest_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features make the isolation forest find a claim unusual, and by how much."""
+    rows = insurance_inputs(featured_claims(spark, data_dir))
+    return forest_reasons(rows, CLAIM_KEY, INSURANCE.iso_features, INSURANCE.n_trees, INSURANCE.seed)
+
+
 def claims_lof(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOF over 20 exact neighbours in nine standardised features."""
     return _model_output(spark, data_dir, "lof")
