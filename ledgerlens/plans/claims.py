@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import INSURANCE
-from ledgerlens.operators import cleaning, detectors, evaluation, profiling
+from ledgerlens.operators import cleaning, detectors, evaluation, profiling, significance
 from ledgerlens.operators import ensemble as ens
 from ledgerlens.operators.forest import forest_raw, forest_reasons
 from ledgerlens.operators.neighbours import ROW_ID, knn as knn_op, lof_raw, with_row_ids
@@ -163,6 +163,12 @@ def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.method_comparison(s.df, "proxy_label", s.present)
 
 
+def detector_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the claim detectors differ in F1 and ROC AUC by more than chance."""
+    scored = scored_claims(spark, data_dir)
+    return significance.detector_differences(scored.df, "proxy_label", scored.present)
+
+
 def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     s = scored_claims(spark, data_dir)
     return evaluation.pearson_pairs(s.df, ["zscore_score", "iso_score", "lof_score", "rule_score"],
