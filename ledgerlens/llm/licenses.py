@@ -1,4 +1,9 @@
-"""Licence notices in documents, recognised sentence by sentence."""
+"""Licence notices in documents, recognised sentence by sentence.
+
+Covered are MIT, Apache 2.0, BSD, ISC, GPL 2.0 and 3.0, LGPL 2.1 and 3.0, AGPL 3.0,
+MPL 2.0, CC BY, BY-SA and BY-NC 4.0, CC0 1.0, the Unlicense, and "all rights
+reserved". Other licences are not found.
+"""
 
 from __future__ import annotations
 
@@ -51,11 +56,48 @@ NOTICES = (
     ("CC-BY-NC-4.0", "non-commercial", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "non-commercial",
      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("GPL-2.0", "share-alike", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "share-alike", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("GPL-2.0", "share-alike", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("GPL-2.0", "share-alike",
+     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+     "option) any later version."),
+    ("LGPL-2.1", "share-alike", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("LGPL-2.1", "share-alike", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("LGPL-2.1", "share-alike",
+     "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+     "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+     "your option) any later version."),
+    ("LGPL-3.0", "share-alike", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "share-alike", "SPDX-License-Identifier: LGPL-3.0-only"),
+    ("LGPL-3.0", "share-alike", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("AGPL-3.0", "share-alike", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "share-alike", "SPDX-License-Identifier: AGPL-3.0-only"),
+    ("AGPL-3.0", "share-alike", "SPDX-License-Identifier: AGPL-3.0-or-later"),
+    ("AGPL-3.0", "share-alike",
+     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+     "your option) any later version."),
+    ("MPL-2.0", "share-alike", "SPDX-License-Identifier: MPL-2.0"),
+    ("MPL-2.0", "share-alike", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "permissive", "Licensed under the ISC License."),
+    ("ISC", "permissive", "SPDX-License-Identifier: ISC"),
+    ("ISC", "permissive",
+     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "permissive", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "permissive", "SPDX-License-Identifier: CC0-1.0"),
+    ("CC0-1.0", "permissive",
+     "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+     "work."),
+    ("Unlicense", "permissive", "SPDX-License-Identifier: Unlicense"),
+    ("Unlicense", "permissive", "This is free and unencumbered software released into the public domain."),
     ("reserved", "none", "All rights reserved."),
 )
 
 #: Every notice has one of these, so texts without them need no further look.
-SIGNAL_WORDS = ("licen", "permi", "copyright", "redistribut", "warrant", "rights")
+SIGNAL_WORDS = ("licen", "permi", "copyright", "redistribut", "warrant", "rights", "public domain")
 SENTENCE_END = r"[.!?:;]+(?=\s|$)"
 BLANK_LINE = r"\n\s*\n"
 OTHER = r"[^a-z0-9\n]+"
@@ -97,15 +139,19 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     any_signal = F.coalesce(*[F.when(signal.contains(w), True) for w in SIGNAL_WORDS], F.lit(False))
     found = F.when(any_signal, F.concat_ws("|", sequence(body), sequence(unwrapped))).otherwise("")
 
+    own = "_sequence"
+    while own in docs.columns:
+        own = "_" + own
+
     def all_of(column: int) -> Column:
-        rules = [F.when(F.col("_sequence").rlike("[^|]*".join(f"<{number[s]}>" for s in notice)), F.lit(names[column]))
+        rules = [F.when(F.col(own).rlike("[^|]*".join(f"<{number[s]}>" for s in notice)), F.lit(names[column]))
                  for names, notice in zip(NOTICES, notices)]
-        return F.when(F.col("_sequence").contains("<"), F.array_sort(F.array_distinct(F.array_compact(F.array(*rules))))
+        return F.when(F.col(own).contains("<"), F.array_sort(F.array_distinct(F.array_compact(F.array(*rules))))
                       ).otherwise(F.array().cast("array<string>"))
 
     kept = docs.drop("licenses", "terms")
-    return (kept.withColumn("_sequence", found).withColumn("licenses", all_of(0)).withColumn("terms", all_of(1))
-            .drop("_sequence"))
+    return (kept.withColumn(own, found).withColumn("licenses", all_of(0)).withColumn("terms", all_of(1))
+            .drop(own))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,8 @@ def test_notices(spark):
 def test_each_notice_is_found_as_its_licence(spark):
     docs = spark.createDataFrame([(name, notice) for name, _, notice in licenses.NOTICES], "name string, text string")
     assert all(r.licenses == [r.name] for r in licenses.find_licenses(docs).collect())
+
+
+def test_columns_of_the_caller_stay(spark):
+    docs = spark.createDataFrame([("All rights reserved.", "mine")], "text string, _sequence string")
+    assert tuple(licenses.find_licenses(docs).first()) == ("All rights reserved.", "mine", ["reserved"], ["none"])
