@@ -30,19 +30,29 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def marked_runs(texts: pa.Array, window: int = WINDOW_WORDS) -> tuple[list, list]:
-    """Per text, the runs of windows that share a minimiser: the minimisers and where runs start and end.
+def _range_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each start to its end; equal sequences have equal ones wherever they stand."""
+    base = 0x9E3779B97F4A7C15
+    power, inverse = (np.cumprod(np.concatenate([[1], np.full(len(hashes), b, dtype=np.uint64)]).astype(np.uint64), dtype=np.uint64)
+                      for b in (base, pow(base, -1, 2**64)))
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:-1], dtype=np.uint64)])
+    return (upto[end] - upto[start]) * inverse[start]
+
+
+def marked_runs(texts: pa.Array, window: int = WINDOW_WORDS) -> tuple[list, list, list]:
+    """Per text, the runs of windows that share a minimiser: the minimisers, where runs start and end, and hashes of their words.
 
     The minimiser of a window is the smallest hash among its sequences of
     ``MARKER_WORDS`` words, so equal windows have equal minimisers wherever they
     stand. A text with fewer words than a window has no runs.
     """
     words = split_words(texts)
-    marks, starts = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+    marks, starts, contents = ([[] for _ in range(len(texts))] for _ in range(3))
     if len(words) < window:
-        return marks, starts
+        return marks, starts, contents
     size = min(MARKER_WORDS, window)
-    least = _window_minimum(ngram_hashes(word_hashes(words), size), window - size + 1)
+    hashes = word_hashes(words)
+    least = _window_minimum(ngram_hashes(hashes, size), window - size + 1)
     inside = np.flatnonzero(whole_ngrams(words.bounds, window))
     owner = words.text_of_word()[inside]
     begins = np.flatnonzero((np.diff(least[inside], prepend=0) != 0) | (np.diff(owner, prepend=-1) != 0))
@@ -52,7 +62,14 @@ def marked_runs(texts: pa.Array, window: int = WINDOW_WORDS) -> tuple[list, list
         marks[i] = least[inside[part]].view(np.int64)
         last = words.bounds[i + 1] - words.bounds[i] - window + 1
         starts[i] = np.append(inside[part] - words.bounds[i], last).astype(np.int32)
-    return marks, starts
+        ends = np.append(inside[part][1:], words.bounds[i] + last)
+        contents[i] = np.stack([inside[part], ends + window - 1])
+    found = [i for i in range(len(texts)) if len(contents[i])]
+    if found:
+        digests = _range_hashes(hashes, *np.concatenate([contents[i] for i in found], axis=1)).view(np.int64)
+        for i, part in zip(found, np.split(digests, np.cumsum([len(marks[i]) for i in found])[:-1])):
+            contents[i] = part
+    return marks, starts, contents
 
 
 def _pack(text: bytes, runs: list[dict], window: int) -> Iterator[tuple[int, bytes, int, int]]:
@@ -100,18 +117,18 @@ def _repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> Data
 
     def find_runs(batches):
         for batch in small_batches(batches):
-            marks, starts = marked_runs(batch["text"], window)
+            marks, starts, contents = marked_runs(batch["text"], window)
             yield pa.record_batch([batch["_key"], batch["_hash"], pa.array(marks, pa.list_(pa.int64())),
-                                   pa.array(starts, pa.list_(pa.int32()))], names=["_key", "_hash", "marks", "starts"])
+                                   pa.array(starts, pa.list_(pa.int32())), pa.array(contents, pa.list_(pa.int64()))],
+                                  names=["_key", "_hash", "marks", "starts", "contents"])
 
     runs = rows.mapInArrow(find_runs, T.StructType(
         [*key_fields, T.StructField("marks", T.ArrayType(T.LongType())),
-         T.StructField("starts", T.ArrayType(T.IntegerType()))])).where(F.size("marks") > 0).checkpoint()
-    # Copies of a text have equal neighbouring minimisers too; only different surroundings crowd a bucket.
-    around = F.transform("marks", lambda m, i: F.struct(m.alias("mark"), F.xxhash64(
-        F.get("marks", i - 1), F.get("marks", i + 1), F.get("starts", i + 1) - F.get("starts", i)).alias("around")))
-    shared = (runs.select("_key", F.explode(around).alias("x")).groupBy("x.mark", "x.around")
-              .agg(F.min("_key").alias("low"), F.max("_key").alias("high"))
+         T.StructField("starts", T.ArrayType(T.IntegerType())),
+         T.StructField("contents", T.ArrayType(T.LongType()))])).where(F.size("marks") > 0).checkpoint()
+    # Copies of a run are merged before they travel; only different ones crowd a bucket.
+    shared = (runs.select("_key", F.explode(F.arrays_zip("marks", "contents")).alias("x"))
+              .groupBy(F.col("x.marks").alias("mark"), "x.contents").agg(F.min("_key").alias("low"), F.max("_key").alias("high"))
               .groupBy("mark").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("kinds"))
               .where("low < high").select("mark", (F.col("kinds") > SPLIT_ABOVE).alias("crowded")))
     candidates = (runs.select("_key", "_hash", "starts", F.posexplode("marks").alias("i", "mark"))
@@ -226,7 +243,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     the minimiser's bucket, where sorting finds equal windows. Only strings
     whose minimiser occurs for several keys travel. Equal strings are merged
     before they are shuffled, and runs of a minimiser with more than
-    ``SPLIT_ABOVE`` different surroundings are cut into single windows with a
+    ``SPLIT_ABOVE`` different strings are cut into single windows with a
     bucket each, so neither many copies nor a very common passage fills one task.
 
     A null text has no words and stays null. A row with a null key is left as it

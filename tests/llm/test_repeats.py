@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import repeats
@@ -50,3 +51,18 @@ def test_matches_direct_search(spark, monkeypatch, window, split_above):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_runs_with_one_other_word_count_as_different():
+    passage = [f"w{i}" for i in range(40)]
+    texts = [" ".join([*passage[:20], f"other{n}", *passage[20:]]) for n in range(30)]
+    marks, starts, contents = repeats.marked_runs(pa.array([*texts, "some words before " + texts[0], None]), 15)
+    strings = {}
+    for text, mark, start, content in zip([*texts, "some words before " + texts[0]], marks, starts, contents):
+        words = text.split()
+        for m, a, b, c in zip(mark, start, start[1:], content):
+            strings.setdefault(int(c), set()).add(" ".join(words[a:b + 14]))
+    assert all(len(s) == 1 for s in strings.values())
+    crowded = max(len({int(c) for mark, content in zip(marks, contents) for m, c in zip(mark, content) if m == one})
+                  for one in {int(m) for mark in marks for m in mark})
+    assert crowded == 30
