@@ -33,8 +33,9 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _range_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of the words from each start to its end; equal sequences have equal ones wherever they stand."""
     base = 0x9E3779B97F4A7C15
-    power, inverse = (np.cumprod(np.concatenate([[1], np.full(len(hashes), b, dtype=np.uint64)]).astype(np.uint64), dtype=np.uint64)
-                      for b in (base, pow(base, -1, 2**64)))
+    powers = np.array([[base], [pow(base, -1, 2**64)]], dtype=np.uint64).repeat(len(hashes) + 1, axis=1)
+    powers[:, 0] = 1
+    power, inverse = np.cumprod(powers, axis=1, dtype=np.uint64)
     upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:-1], dtype=np.uint64)])
     return (upto[end] - upto[start]) * inverse[start]
 
