@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontaminate, packing, repeats, simhash, toxicity
+from ledgerlens.llm.columns import make_room
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.tables import read_table
 
@@ -20,7 +21,8 @@ from ledgerlens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a classifier, trained on the labelled ones, finds toxic for their language."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(~F.col("is_toxic")).select(*docs.columns)
+    rows = make_room(docs, "toxicity", "is_toxic")
+    return toxicity.score_toxicity(rows, model).where(~F.col("is_toxic")).select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,11 +31,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document has too; leave out documents of which nothing remains."""
-    cut = repeats.remove_repeats(docs)
+    """Cut long passages that an earlier document has too; leave out documents of which nothing remains.
+
+    If there is a column ``n_chars``, it follows the shorter texts.
+    """
+    rows = make_room(docs, "n_words", "n_removed")
+    cut = repeats.remove_repeats(rows)
     cut = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
-                          .otherwise(F.col("n_chars"))).select(*docs.columns)
+    if "n_chars" in rows.columns:
+        length = F.length("text").cast(rows.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
+    return cut.select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

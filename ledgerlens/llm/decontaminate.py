@@ -65,8 +65,10 @@ def _rare_seeds(items: list[np.ndarray], words: np.ndarray, shares: np.ndarray)
 
     An n-gram is rare if its words, drawn independently, would form it with a
     probability under ``RARE_BELOW``. How often an item was copied does not make
-    its seeds common. An item without rare n-grams uses all it has, and one with
-    fewer words than a seed is a seed as a whole.
+    its seeds common. If all rare n-grams of an item overlap, its next rarest ones
+    are seeds too, up to the first that stands apart, so that one changed word
+    never touches all seeds. An item without rare n-grams uses all it has, and one
+    with fewer words than a seed is a seed as a whole.
     """
     found: dict[int, list] = {}
     for number, item in enumerate(items):
@@ -75,8 +77,11 @@ def _rare_seeds(items: list[np.ndarray], words: np.ndarray, shares: np.ndarray)
             continue
         share = shares[np.searchsorted(words, item)]
         chance = np.prod([share[k:len(item) - n + 1 + k] for k in range(n)], axis=0)
-        at = np.flatnonzero(chance < RARE_BELOW)
-        at = at if len(at) else np.arange(len(chance))
+        at = np.argsort(chance, kind="stable")
+        rare = np.count_nonzero(chance < RARE_BELOW)
+        apart = np.flatnonzero(np.maximum.accumulate(at) - np.minimum.accumulate(at) >= n)
+        if rare and len(apart):
+            at = at[:max(rare, apart[0] + 1)]
         found.setdefault(n, []).append((ngram_hashes(item, n)[at], np.full(len(at), number), at))
     seeds = {}
     for n, parts in found.items():

@@ -5,7 +5,12 @@ pairs, the smallest is the first or the last. Whether a window is chosen depends
 on its own words alone, so an edit only changes anchors that it touches. From
 ``WINDOW + 3`` words on, every text has such a window. Texts under ``SHORT``
 words have each of their words as an anchor too, and are compared with each
-other by these.
+other by these. Words of more than ``LONG_WORD`` bytes, as in languages written
+without spaces, are cut into characters that count as words.
+
+:func:`anchors` gives all anchors of a text, by which :func:`shared_passage`
+finds what two texts have in common and where. :func:`fingerprint` keeps a
+sample of fixed size, by which :func:`likeness` compares whole texts.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 WINDOW = 6
 SHORT = 2 * WINDOW
 ANCHORS = 64
+LONG_WORD = 96
 PLACE_BITS = 24
 
 
@@ -49,6 +55,74 @@ def _mark(anchor: Column) -> Column:
     return F.shiftright(anchor, PLACE_BITS)
 
 
+def _place(anchor: Column) -> Column:
+    return anchor.bitwiseAND((1 << PLACE_BITS) - 1)
+
+
+def _words(text: Column) -> Column:
+    def cut(words: Column) -> Column:
+        pieces = F.flatten(F.transform(words, lambda w: F.when(F.octet_length(w) > LONG_WORD, F.split(w, ""))
+                                       .otherwise(F.array(w))))
+        return F.when(F.exists(words, lambda w: F.octet_length(w) > LONG_WORD), pieces).otherwise(words)
+
+    parts = let(F.split(F.coalesce(text, F.lit("")), "[ \\t\\n\\x0B\\f\\r]+"), cut)
+    return F.filter(parts, lambda w: w != "")
+
+
+def anchors(text: Column) -> Column:
+    """All anchors of a text as numbers: a hash of the anchor's words above, its word position in the lower 24 bits.
+
+    A null text or one without words has none.
+    """
+    def of_words(words: Column) -> Column:
+        pairs = F.transform(words, lambda h, i: F.xxhash64(h, F.get(words, i + 1)))
+        single = F.slice(words, 1, F.when(F.size(words) < SHORT, SHORT).otherwise(0))
+        return F.concat(let(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))), _anchors),
+                        F.transform(single, lambda h, i: _anchor(h, i, 1)))
+
+    return let(F.transform(_words(text), lambda w: F.xxhash64(w)), of_words)
+
+
+def shared_passage(a: Column, b: Column) -> Column:
+    """The longest passage that two texts share, found from all their :func:`anchors`.
+
+    A struct of ``from_a`` and ``from_b`` (word positions) and ``words`` (its
+    length), or null if no anchor is in both. Anchors belong to one passage if
+    they have moved by the same number of words and none is far from the next.
+    Up to three words at either end can be missing, since they may not be in an
+    anchor. Of windows that a text repeats, one is matched.
+    """
+    def side(marks: Column, number: int) -> Column:
+        windows = F.filter(marks, lambda x: _mark(x).bitwiseAND(1) == 0)
+        return F.transform(windows, lambda x: F.struct(_mark(x).alias("mark"), F.lit(number).alias("side"),
+                                                       _place(x).alias("at")))
+
+    def matches(marks: Column) -> Column:
+        def with_next(x: Column, i: Column) -> Column:
+            after = F.get(marks, i + 1)
+            return F.when((x["side"] == 0) & (after["side"] == 1) & (x["mark"] == after["mark"]),
+                          F.struct((after["at"] - x["at"]).alias("shift"), x["at"].alias("at")))
+
+        return F.sort_array(F.array_compact(F.transform(marks, with_next)))
+
+    def longer(state: Column, x: Column) -> Column:
+        run, best = state["run"], state["best"]
+        goes_on = (run["shift"] == x["shift"]) & (x["at"] - run["end"] <= 2 * WINDOW)
+        run = passage(x["shift"], F.when(goes_on, run["start"]).otherwise(x["at"]), x["at"])
+        more = run["end"] - run["start"] > F.coalesce(best["end"] - best["start"], F.lit(-1))
+        return F.struct(run.alias("run"), F.when(more, run).otherwise(best).alias("best"))
+
+    def passage(shift: Column, start: Column, end: Column) -> Column:
+        return F.struct(shift.alias("shift"), start.alias("start"), end.alias("end"))
+
+    none = passage(*[F.lit(None).cast("long")] * 3)
+    found = F.aggregate(let(F.sort_array(F.concat(side(a, 0), side(b, 1))), matches),
+                        F.struct(none.alias("run"), none.alias("best")), longer, lambda state: state["best"])
+    return let(found, lambda p: F.when(p["start"].isNotNull(), F.struct(
+        p["start"].alias("from_a"), (p["start"] + p["shift"]).alias("from_b"),
+        (p["end"] - p["start"] + WINDOW).alias("words"))))
+
+
 def fingerprint(text: Column) -> Column:
     """Up to ``ANCHORS`` anchors with the smallest hashes, 16 hexadecimal digits each, in order of hash.
 
@@ -57,24 +131,15 @@ def fingerprint(text: Column) -> Column:
     be compared. Only a null text or one without words has the empty
     fingerprint, and equal texts have equal fingerprints.
     """
-    def of_words(words: Column) -> Column:
-        pairs = F.transform(words, lambda h, i: F.xxhash64(h, F.get(words, i + 1)))
-        single = F.slice(words, 1, F.when(F.size(words) < SHORT, SHORT).otherwise(0))
-        marks = F.concat(let(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))), _anchors),
-                         F.transform(single, lambda h, i: _anchor(h, i, 1)))
-        return let(F.sort_array(marks), lambda s: F.slice(F.filter(
-            s, lambda x, i: (i == 0) | (_mark(x) != _mark(F.get(s, i - 1)))), 1, ANCHORS))
-
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")
-    chosen = let(F.transform(words, lambda w: F.xxhash64(w)), of_words)
+    chosen = let(F.sort_array(anchors(text)), lambda s: F.slice(F.filter(
+        s, lambda x, i: (i == 0) | (_mark(x) != _mark(F.get(s, i - 1)))), 1, ANCHORS))
     return F.array_join(F.transform(chosen, lambda x: F.lpad(F.hex(x), 16, "0")), " ")
 
 
 def _places(printed: Column) -> Column:
     """Map from the hash of each anchor to its word position."""
-    return let(F.transform(F.split(printed, " "), lambda p: F.conv(p, 16, -10).cast("long")), lambda anchors:
-               F.map_from_arrays(F.transform(anchors, _mark),
-                                 F.transform(anchors, lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1))))
+    return let(F.transform(F.split(printed, " "), lambda p: F.conv(p, 16, -10).cast("long")), lambda marks:
+               F.map_from_arrays(F.transform(marks, _mark), F.transform(marks, _place)))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.columns import make_room
 from ledgerlens.llm.words import ngram_hashes, small_batches, split_words, whole_ngrams, word_hashes
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.tables import read_table
@@ -252,7 +253,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     earlier than each other. Texts shorter than a window are left as they are.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.drop("n_words", "n_removed")
+    given = docs.drop("n_words", "n_removed")
+    docs = make_room(given, "_key", "_hash", "_runs", "_parts")
     hashed = docs.withColumn("_hash", F.xxhash64(text))
     found = _repeated_windows(hashed, key, text, window)
     names = docs.columns
@@ -272,7 +274,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                                   names=[*names, "n_words", "n_removed"])
 
     return joined.mapInArrow(cut, T.StructType([
-        *docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))
+        *docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])).toDF(*given.columns, "n_words", "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.columns import make_room
 from ledgerlens.operators.components import connected_components
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.tables import read_table
@@ -188,9 +189,10 @@ def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     chosen = (near_duplicates(docs, key, text).where("first")
               .select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct())
     once = Window.partitionBy("_key", "_hash").orderBy("_hash")
-    return (docs.withColumn("_text_hash", F.xxhash64(text))
+    rows = make_room(docs, "_key", "_hash", "_text_hash", "_copy")
+    return (rows.withColumn("_text_hash", F.xxhash64(text))
             .join(chosen, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")))
-            .withColumn("_copy", F.row_number().over(once)).where("_copy = 1").select(*docs.columns))
+            .withColumn("_copy", F.row_number().over(once)).where("_copy = 1").select(*rows.columns).toDF(*docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

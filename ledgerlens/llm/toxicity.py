@@ -226,6 +226,7 @@ def set_thresholds(model: Classifier, docs: DataFrame, labels: DataFrame, rows:
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Classifier:
     """A classifier trained on a bounded sample of the labelled documents, with thresholds from all others."""
+    docs = docs.select(key, "text", "lang")
     rows = training_rows(docs, labels, key)
     model = train(rows)
     set_thresholds(model, docs, labels, rows, key)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.columns import make_room
 from ledgerlens.operators.components import connected_components
 from ledgerlens.sources.tables import read_table
 
@@ -96,7 +97,8 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES
     and no group, so it is allowed. Repeated addresses each keep their row.
     Columns of ``pages`` with the names of added ones are replaced.
     """
-    pages = pages.drop("host", "path", "rule", "verdict", "inherited")
+    given = pages.drop("host", "path", "rule", "verdict", "inherited")
+    pages = make_room(given, "_alias")
     verdict_of = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.verdict)]) if rules else None
 
     def own(address: str) -> tuple[Column, Column]:
@@ -114,7 +116,7 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES
     return judged.select(
         *pages.columns, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), rule.alias("rule"),
         F.coalesce(verdict, F.when(F.col("_alias").isNotNull(), "block"), F.lit("allow")).alias("verdict"),
-        F.col("_alias").isNotNull().alias("inherited"))
+        F.col("_alias").isNotNull().alias("inherited")).toDF(*given.columns, "host", "path", "rule", "verdict", "inherited")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,23 @@ def test_items_in_several_blocks(spark, monkeypatch):
     docs = bench.withColumnRenamed("item_id", "doc_id")
     monkeypatch.setattr(decontaminate, "ITEMS_BLOCK_BYTES", 100)
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_copies(docs, bench).collect()} == {(i, i) for i in range(20)}
+
+
+def test_seeds_never_hang_on_one_word():
+    item = np.arange(1, 13, dtype=np.uint64)
+    shares = np.full(12, 0.01)
+    shares[5] = 1e-6  # the one rare word of the item
+    _, _, at = decontaminate._rare_seeds([item], item, shares)[decontaminate.SEED_WORDS]
+    assert {3, 4, 5} < set(at.tolist()) and max(at) - min(at) >= decontaminate.SEED_WORDS and len(at) < 10
+
+
+def test_a_copy_without_the_only_rare_word_is_found(spark):
+    rng = random.Random(8)  # invented texts of a few everyday words
+    common = ["c%d" % i for i in range(500)]
+    item = rng.choices(common, k=20)
+    item[10] = "rarity"
+    docs = [(i, " ".join(rng.choices(common, k=2000))) for i in range(50)]
+    docs.append((99, " ".join([*item[:10], "another", *item[11:]])))
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = decontaminate.find_copies(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert [r.doc_id for r in got] == [99]

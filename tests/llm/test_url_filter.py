@@ -34,3 +34,9 @@ def test_rules_links_and_odd_urls(spark):
 def test_variants_lead_to_the_plain_address(spark, url):
     pages = spark.createDataFrame([(url,)], "url string")
     assert url_filter.address_variants(pages).first().target == "https://s.net/a/b"
+
+
+def test_a_column_of_the_caller_with_a_working_name_stays(spark):
+    pages = spark.createDataFrame([("http://a.net/x", "mine")], "url string, _alias string")
+    row = url_filter.judge_urls(pages, url_filter.address_variants(pages)).first()
+    assert (row._alias, row.verdict) == ("mine", "allow")
