@@ -430,6 +430,40 @@ def _dq_report() -> str:
 DQ_REPORT = _dq_report()
 
 
+APPROVAL_OUTLIERS = "WITH " + FEATURED_CLAIMS_CTE + """,
+chances AS (
+    SELECT agent_id, vendor_id, coalesce(claim_status = 'A', false)::INT AS ok,
+           avg(coalesce(claim_status = 'A', false)::INT) OVER (
+               PARTITION BY insurance_type, incident_severity, coalesce(claim_to_premium_ratio > 10, false)) AS p
+    FROM featured),
+parties AS (
+    SELECT 'agent' AS party_type, agent_id AS party_id, ok, p FROM chances WHERE agent_id IS NOT NULL
+    UNION ALL SELECT 'vendor', vendor_id, ok, p FROM chances WHERE vendor_id IS NOT NULL),
+scored AS (
+    SELECT party_type, party_id, count(*) AS claims, sum(ok)::BIGINT AS approved, sum(p) AS expected,
+           CASE WHEN sum(p * (1 - p)) > 0 THEN (sum(ok) - sum(p)) / sqrt(sum(p * (1 - p))) ELSE 0 END AS zscore
+    FROM parties GROUP BY ALL)
+SELECT *, abs(zscore) > 3 AS unusual FROM scored"""
+
+UNUSUAL_PURCHASE_RUNS = """
+WITH payments AS (SELECT DISTINCT account_id, txn_datetime, transaction_id, merchant_category FROM card_payments),
+following AS (
+    SELECT *, lag(txn_datetime) OVER w AS before, lag(merchant_category) OVER w AS source FROM payments
+    WINDOW w AS (PARTITION BY account_id ORDER BY txn_datetime, transaction_id, merchant_category)),
+marked AS (
+    SELECT *, coalesce(txn_datetime - before <= INTERVAL 60 MINUTE, false) AS goes_on FROM following),
+numbered AS (
+    SELECT *, sum((NOT goes_on)::INT) OVER (
+        PARTITION BY account_id ORDER BY txn_datetime, transaction_id, merchant_category) AS run FROM marked),
+steps AS (
+    SELECT source, merchant_category, log2(sum(count(*)) OVER (PARTITION BY source) / count(*)) AS bits
+    FROM marked WHERE goes_on GROUP BY source, merchant_category)
+SELECT account_id, min(txn_datetime) AS run_start, max(txn_datetime) AS run_end, count(*) AS payments,
+       avg(bits) AS surprise, max(bits) AS max_surprise
+FROM numbered n LEFT JOIN steps s ON n.goes_on AND n.source = s.source AND n.merchant_category = s.merchant_category
+GROUP BY n.account_id, n.run HAVING count(*) > 1"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {
@@ -450,4 +484,5 @@ def reference_queries() -> dict[str, str]:
         "dq_required": DQ_REQUIRED, "dq_unique": DQ_UNIQUE, "dq_range": DQ_RANGE, "dq_domain": DQ_DOMAIN,
         "dq_format": DQ_FORMAT, "dq_date_order": DQ_DATE_ORDER, "dq_foreign_keys": DQ_FOREIGN_KEYS,
         "dq_volume": DQ_VOLUME, "dq_report": DQ_REPORT,
+        "approval_outliers": APPROVAL_OUTLIERS, "unusual_purchase_runs": UNUSUAL_PURCHASE_RUNS,
     }
