@@ -204,7 +204,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         names = F.array(*map(F.lit, KINDS))
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])))
 
-    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS)]
+    def count(i: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == i)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", known.alias("known"), F.col("personal_data").alias("all")).select(
         "doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.col("all")).alias("spans"))

@@ -56,3 +56,11 @@ def test_context_shows_what_an_identifier_is(spark):
     assert found[12] == [(3, 19, 31, False)]
     assert found[13] == [(3, 13, 25, False)]  # known from the other text
     assert found[14] == found[15] == found[16] == []
+
+
+def test_identifiers_are_counted_by_kind(spark, tmp_path):
+    # The addresses and numbers are made up for the test.
+    rows = [(1, "a@b.example 10.0.0.1 and 10.0.0.2"), (2, "call +49 30 1234567"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.document_personal_data(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {1: (1, 2, 0, 0), 2: (0, 0, 0, 1), 3: (0, 0, 0, 0)}
