@@ -108,3 +108,20 @@ def test_knn_with_a_block_of_equal_points_and_far_outliers(spark, monkeypatch):
         assert [(keys[j], round(d, 9)) for j, d in zip(grp["nbr_rid"], grp["distance"])] \
             == [(key, round(d, 9)) for key, d in want[rid]]
     assert len(edges) == 4 * len(X)
+
+
+def test_cells_are_sent_to_blocks_and_not_single_points_to_cells(spark, capsys):
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(400, 2)).round(1)
+    df = spark.createDataFrame([(i, f"k{i % 90:02}", float(a), float(b)) for i, (a, b) in enumerate(points)],
+                               "_rid long, key string, a double, b double")
+    edges = knn_edges(df, "key", ["a", "b"], k=6, cell_size=10)
+    edges.explain()
+    assert "CoGroups" not in capsys.readouterr().out
+    order = np.lexsort((np.arange(400), [f"k{i % 90:02}" for i in range(400)]))
+    place = np.argsort(order)
+    found = edges.toPandas().sort_values(["_rid", "rank"])["nbr_rid"].to_numpy().reshape(400, 6)
+    for i, p in enumerate(points):
+        d2 = ((p - points) ** 2).sum(axis=1)
+        d2[i] = np.inf
+        assert list(found[i]) == list(np.lexsort((place, d2))[:6])
