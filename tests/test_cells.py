@@ -53,3 +53,11 @@ def test_nearest_stored_points_match_a_full_search(spark, cell_size):
         d2 = ((stored - q) ** 2).sum(axis=1)
         got = sorted((r["rank"], r.nbr_rid) for r in found if r._rid == i)
         assert [r for _, r in got] == np.lexsort((np.arange(150), d2))[:5].tolist()
+
+
+def test_few_far_points_do_not_cut_the_others_into_slices():
+    rng = np.random.default_rng(3)
+    points = np.column_stack([rng.normal(0, 0.01, 4000), rng.uniform(0, 1, 4000)])
+    points[:5, 0] = 100
+    tree = cells.CellTree.split(points, 4)
+    assert (tree.dim[tree.dim >= 0] == 1).all() and np.bincount(tree.place(points)).max() <= 251
