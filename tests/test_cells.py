@@ -61,3 +61,15 @@ def test_few_far_points_do_not_cut_the_others_into_slices():
     points[:5, 0] = 100
     tree = cells.CellTree.split(points, 4)
     assert (tree.dim[tree.dim >= 0] == 1).all() and np.bincount(tree.place(points)).max() <= 251
+
+
+def test_close_points_far_from_zero_are_found_in_one_pass(monkeypatch):
+    rng = np.random.default_rng(4)
+    points = rng.uniform(0, 0.001, (600, 4)) + 50
+    alone, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys, axis=-1: (alone.append(1) if keys[0].ndim == 1 else None, lexsort(keys, axis=axis))[1])
+    at, d2 = neighbours.knn_block(points, points, np.arange(600), 5, self_cols=np.arange(600))
+    assert len(alone) < 6
+    exact = ((points[:, None] - points) ** 2).sum(axis=2)
+    np.fill_diagonal(exact, np.inf)
+    assert (d2 == np.sort(exact, axis=1)[:, :5]).all() and (at == np.argsort(exact, axis=1, kind="stable")[:, :5]).all()
