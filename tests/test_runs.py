@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from ledgerlens.operators.runs import mark_runs
 from ledgerlens.plans import investigations
 from ledgerlens.sources import write_parquet
 
@@ -34,3 +35,13 @@ def test_approvals_are_compared_with_claims_of_the_same_kind(spark, tmp_path):
     got = sorted(tuple(r) for r in investigations.approval_outliers(spark, str(tmp_path), deviations=1.5).collect())
     assert got == [("agent", "A1", 4, 4, 2.0, 2.0, True), ("agent", "A2", 1, 1, 1.0, 0.0, False),
                    ("vendor", "V0", 4, 2, 2.0, 0.0, False), ("vendor", "V1", 4, 2, 2.0, 0.0, False)]
+
+
+def test_a_run_over_midnight_keeps_its_start_and_events_move_once(spark):
+    start = dt.datetime(2024, 3, 1, 20)
+    events = [("a", start + dt.timedelta(minutes=50 * i), i) for i in range(40)] + [("a", start + dt.timedelta(days=5), 99)]
+    marked = mark_runs(spark.createDataFrame(events, "owner string, at timestamp, id int"), "owner", "at", ["id"])
+    rows = sorted((r.id, r.run_start, r.before and r.before.id) for r in marked.collect())
+    assert rows == [(i, start, i - 1 if i else None) for i in range(40)] + [(99, start + dt.timedelta(days=5), None)]
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
