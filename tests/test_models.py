@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import neighbours
 from ledgerlens.operators.forest import average_path, fit_tree, isolation_forest, path_lengths
 from ledgerlens.operators.neighbours import knn_edges, lof, lof_from_edges, with_row_ids
+from ledgerlens.operators.stats import impute_and_standardize
 
 
 def brute_knn(X, keys, k):
@@ -125,3 +128,17 @@ def test_cells_are_sent_to_blocks_and_not_single_points_to_cells(spark, capsys):
         d2 = ((p - points) ** 2).sum(axis=1)
         d2[i] = np.inf
         assert list(found[i]) == list(np.lexsort((place, d2))[:6])
+
+
+def test_densities_ask_blocks_and_not_single_neighbours(spark, monkeypatch):
+    asked, add_up = [], neighbours.add_up
+    monkeypatch.setattr(neighbours, "add_up", lambda residents, rows: (asked.append(rows.count()), add_up(residents, rows))[1])
+    points = np.random.default_rng(6).normal(size=(900, 2)).round(2)
+    df = with_row_ids(spark.createDataFrame([(f"k{i % 400}", float(a), float(b)) for i, (a, b) in enumerate(points)],
+                                            "key string, a double, b double"))
+    scaled, z_cols = impute_and_standardize(df, ["a", "b"])
+    want = lof_from_edges(knn_edges(scaled, "key", z_cols, k=10, cell_size=30), 10).toPandas().set_index("_rid")["lof_raw"]
+    monkeypatch.setattr(neighbours, "nearest_by_block", partial(neighbours.nearest_by_block, cell_size=30))
+    got = neighbours.lof_raw(df, "key", ["a", "b"], n_neighbors=10).toPandas().set_index("_rid")["lof_raw"]
+    assert len(got) == 900 and np.allclose(got.sort_index(), want.sort_index(), rtol=1e-9)
+    assert 0 < asked[0] < 900 and 900 <= asked[1] < 2000  # of 9000 neighbours

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DETECTORS, ENSEMBLE_WEIGHTS, Rule, ScenarioConfig
 from ledgerlens.operators import scoring
+from ledgerlens.plans import common
 
 CONFIG = ScenarioConfig(
     name="small", key_col="k", amount_col="amount", group_col="kind", iso_features=("amount", "age"),
@@ -46,3 +47,10 @@ def test_no_detector_left_is_an_error(rows, monkeypatch):
         monkeypatch.setitem(scoring.RUN, detector, failing(detector))
     with pytest.raises(RuntimeError, match="no detector"):
         scoring.score(rows, CONFIG)
+
+
+def test_claims_are_scored_without_columns_that_nobody_reads(spark, sf001):
+    got = common.scored_claims(spark, sf001, ("zscore", "rule"), details=["vendor_id"]).df
+    assert {"transaction_id", "vendor_id", "state", "proxy_label", "ensemble_score"} <= set(got.columns)
+    assert not {"customer_name", "address", "policy_number", "agent_id"} & set(got.columns)
+    assert got.count() == spark.read.parquet(f"{sf001}/insurance_claims.parquet").count()
