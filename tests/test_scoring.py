@@ -53,4 +53,19 @@ def test_claims_are_scored_without_columns_that_nobody_reads(spark, sf001):
     got = common.scored_claims(spark, sf001, ("zscore", "rule"), details=["vendor_id"]).df
     assert {"transaction_id", "vendor_id", "state", "proxy_label", "ensemble_score"} <= set(got.columns)
     assert not {"customer_name", "address", "policy_number", "agent_id"} & set(got.columns)
+    assert not {"age", "tenure", "days_to_process", "customer_claim_frequency"} & set(got.columns)  # only detectors read them
     assert got.count() == spark.read.parquet(f"{sf001}/insurance_claims.parquet").count()
+
+
+def test_scored_rows_have_the_columns_to_keep_and_more(rows):
+    def double(base):
+        return base.select("_rid", (2 * F.col("age")).alias("twice"))
+
+    done = scoring.score(rows.withColumn("old", F.col("age")), CONFIG, ("zscore", "rule"), keep={"k", "old"}, more=double).df
+    assert {"k", "old", "twice", "zscore", "rule_flag"} <= set(done.columns) and not {"amount", "age", "kind"} & set(done.columns)
+    assert done.where("twice = 2 * old").count() == 60
+
+
+def test_customer_frequency_by_row(spark):
+    claims = spark.createDataFrame([(0, "a"), (1, None), (2, "a"), (3, "b"), (4, None)], "_rid long, customer_id string")
+    assert dict(common.customer_frequency(claims).collect()) == {0: 2, 1: 2, 2: 2, 3: 1, 4: 2}

@@ -87,3 +87,13 @@ def test_prefix_sums_under_union(spark):
     both = ranked.where("p = 0").unionByName(ranked.where("p <> 0")).toPandas()
     assert sorted(both["rn"].astype(int)) == list(range(1, 501))
     assert (both["rn"] == both["a"] + 1).all()
+
+
+def test_only_columns_with_gaps_get_a_median(spark, monkeypatch):
+    asked, medians = [], stats.quantile_scalars
+    monkeypatch.setattr(stats, "quantile_scalars", lambda df, cols, q: (asked.extend(cols), medians(df, cols, q))[1])
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, None), (6.0, 3.0), (7.0, 8.0)], "a double, b double")
+    scaled, columns = stats.impute_and_standardize(df, ["a", "b"])
+    got = scaled.select(columns).toPandas().to_numpy()
+    want = np.array([[1, 1], [2, 3], [6, 3], [7, 8]], dtype=float)
+    assert asked == ["b"] and np.allclose(got, (want - want.mean(axis=0)) / want.std(axis=0))
