@@ -142,3 +142,17 @@ def test_densities_ask_blocks_and_not_single_neighbours(spark, monkeypatch):
     got = neighbours.lof_raw(df, "key", ["a", "b"], n_neighbors=10).toPandas().set_index("_rid")["lof_raw"]
     assert len(got) == 900 and np.allclose(got.sort_index(), want.sort_index(), rtol=1e-9)
     assert 0 < asked[0] < 900 and 900 <= asked[1] < 2000  # of 9000 neighbours
+
+
+def test_outlier_factors_do_not_depend_on_the_turns_of_the_search(spark, monkeypatch):
+    points = np.random.default_rng(9).normal(size=(700, 2)).round(2)
+    df = with_row_ids(spark.createDataFrame([(f"k{i % 300}", float(a), float(b)) for i, (a, b) in enumerate(points)],
+                                            "key string, a double, b double"))
+    search, searches = neighbours.search_blocks, []
+    monkeypatch.setattr(neighbours, "search_blocks", lambda *a: (searches.append(1), search(*a))[1])
+    monkeypatch.setattr(neighbours, "nearest_by_block", partial(neighbours.nearest_by_block, cell_size=30))
+    once = neighbours.lof_raw(df, "key", ["a", "b"], n_neighbors=10).toPandas().set_index("_rid")["lof_raw"].sort_index()
+    assert len(searches) == 1
+    monkeypatch.setattr(neighbours, "BLOCKS_PER_TURN", 2)
+    turns = neighbours.lof_raw(df, "key", ["a", "b"], n_neighbors=10).toPandas().set_index("_rid")["lof_raw"].sort_index()
+    assert len(searches) > 2 and len(turns) == 700 and np.allclose(once, turns, rtol=1e-12)

@@ -1,11 +1,14 @@
 """Detectors that fail while they run, and what the scorer makes of the rest."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DETECTORS, ENSEMBLE_WEIGHTS, Rule, ScenarioConfig
 from ledgerlens.operators import scoring
 from ledgerlens.plans import common
+from ledgerlens.session import ensure_checkpoint_dir
 
 CONFIG = ScenarioConfig(
     name="small", key_col="k", amount_col="amount", group_col="kind", iso_features=("amount", "age"),
@@ -69,3 +72,11 @@ def test_scored_rows_have_the_columns_to_keep_and_more(rows):
 def test_customer_frequency_by_row(spark):
     claims = spark.createDataFrame([(0, "a"), (1, None), (2, "a"), (3, "b"), (4, None)], "_rid long, customer_id string")
     assert dict(common.customer_frequency(claims).collect()) == {0: 2, 1: 2, 2: 2, 3: 1, 4: 2}
+
+
+def test_only_the_rows_and_their_scores_stay_on_disk(spark, rows):
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    done = scoring.score(rows, CONFIG, ("zscore", "rule")).df
+    assert len({f for f in os.listdir(folder) if f.startswith(("stored-", "for-now-"))} - before) == 2
+    assert done.count() == 60
